@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, marts
+from reelhouse.plans import cleaning, marts, reports
 from reelhouse.sources.catalog import read_table
 
 
@@ -71,3 +71,75 @@ def coerce_feed_numbers(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_genre_lists(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.parse_genre_lists(title_feed(spark, tables))
+
+
+def _genres(spark: SparkSession, tables: str) -> DataFrame:
+    return marts.trimmed_title_genres(clean_feed(spark, tables))
+
+
+def record_count(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.record_count(clean_feed(spark, tables))
+
+
+def genre_popularity(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.genre_popularity(_genres(spark, tables))
+
+
+def most_watched_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.most_watched_per_month(clean_feed(spark, tables))
+
+
+def monthly_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.monthly_leaderboard(clean_feed(spark, tables))
+
+
+def most_rated_titles(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.most_rated_titles(clean_feed(spark, tables))
+
+
+def release_trend_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.release_trend_by_year(clean_feed(spark, tables))
+
+
+def release_trend_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.release_trend_by_month(clean_feed(spark, tables))
+
+
+def genre_availability(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.genre_availability(_genres(spark, tables))
+
+
+def vote_rating_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.vote_rating_correlation(marts.ranked_titles(clean_feed(spark, tables), ordered=False))
+
+
+def top_title_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_title_counts(marts.top_titles(clean_feed(spark, tables)))
+
+
+def monthly_podium(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.monthly_podium(marts.top_titles(clean_feed(spark, tables)))
+
+
+def top_titles_by_genre(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_titles_by_genre(_genres(spark, tables))
+
+
+def top_titles_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_titles_per_year(clean_feed(spark, tables))
+
+
+def availability_share_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.availability_share_by_month(clean_feed(spark, tables))
+
+
+def rating_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.rating_histogram(clean_feed(spark, tables))
+
+
+def genre_month_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.genre_month_trend(_genres(spark, tables))
+
+
+def genre_token_dictionary(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.genre_token_dictionary(marts.title_genres(clean_feed(spark, tables)))
