@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, marts, reports
+from reelhouse.plans import cleaning, feed_ops, marts, reports
 from reelhouse.sources.catalog import read_table
 
 
@@ -143,3 +143,29 @@ def genre_month_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 def genre_token_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return reports.genre_token_dictionary(marts.title_genres(clean_feed(spark, tables)))
+
+
+def feed_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "feed_files")
+
+
+def dedupe_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_ops.dedupe_feed_lines(title_feed(spark, tables))
+
+
+def feed_day_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_ops.feed_day_summary(title_feed(spark, tables))
+
+
+def late_lines_by_feed_day(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_ops.late_lines_by_feed_day(title_feed(spark, tables))
+
+
+def feed_file_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    rec = feed_ops.feed_file_reconciliation(title_feed(spark, tables), feed_manifest(spark, tables))
+    return rec.drop("sender")
+
+
+def manifest_sender_summary(spark: SparkSession, tables: str) -> DataFrame:
+    rec = feed_ops.feed_file_reconciliation(title_feed(spark, tables), feed_manifest(spark, tables))
+    return feed_ops.manifest_sender_summary(rec)

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from reelhouse.plans import cleaning, jobs, marts
@@ -17,3 +19,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, tables, name, job, sql):
     assert assert_same(job(spark, tables), tables, sql) > 0
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, name, job, sql):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(job(spark, odd), odd, sql)

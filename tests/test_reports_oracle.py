@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from reelhouse.plans import jobs, reports
@@ -28,3 +30,10 @@ NAMES = [
 def test_report_matches_reference_sql(spark, tables, name):
     sql = getattr(reports, name.upper() + "_SQL")
     assert assert_same(getattr(jobs, name)(spark, tables), tables, sql) > 0
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_report_on_odd_rows(spark, name):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    sql = getattr(reports, name.upper() + "_SQL")
+    assert_same(getattr(jobs, name)(spark, odd), odd, sql)
