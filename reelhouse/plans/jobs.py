@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, feed_ops, marts, reports
+from reelhouse.plans import cleaning, feed_ops, marts, passengers, reports
 from reelhouse.sources.catalog import read_table
 
 
@@ -169,3 +169,23 @@ def feed_file_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 def manifest_sender_summary(spark: SparkSession, tables: str) -> DataFrame:
     rec = feed_ops.feed_file_reconciliation(title_feed(spark, tables), feed_manifest(spark, tables))
     return feed_ops.manifest_sender_summary(rec)
+
+
+def passenger_list(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "passengers")
+
+
+def upper_median_by_column(spark: SparkSession, tables: str) -> DataFrame:
+    return passengers.upper_median_by_column(passenger_list(spark, tables))
+
+
+def imputation_fill_report(spark: SparkSession, tables: str) -> DataFrame:
+    return passengers.imputation_fill_report(passenger_list(spark, tables))
+
+
+def impute_passenger_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    return passengers.impute_with_upper_median(passenger_list(spark, tables))
+
+
+def impute_age_by_class(spark: SparkSession, tables: str) -> DataFrame:
+    return passengers.impute_age_by_class(passenger_list(spark, tables))
