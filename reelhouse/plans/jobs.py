@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, feed_ops, marts, passengers, reports
+from reelhouse.plans import cleaning, feed_ops, marts, passengers, reports, titles
 from reelhouse.sources.catalog import read_table
 
 
@@ -189,3 +189,46 @@ def impute_passenger_numbers(spark: SparkSession, tables: str) -> DataFrame:
 
 def impute_age_by_class(spark: SparkSession, tables: str) -> DataFrame:
     return passengers.impute_age_by_class(passenger_list(spark, tables))
+
+
+RERANK_CUTOFF = "2024-06-01"
+
+
+def latest_title_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.latest_title_snapshot(title_feed(spark, tables))
+
+
+def title_first_last_seen(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.title_first_last_seen(title_feed(spark, tables))
+
+
+def title_variants(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.title_variants(title_feed(spark, tables))
+
+
+def daily_title_deltas(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.daily_title_deltas(title_feed(spark, tables))
+
+
+def hours_regressions(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.hours_regressions(titles.daily_title_deltas(title_feed(spark, tables)))
+
+
+def title_history_versions(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.title_history_versions(title_feed(spark, tables))
+
+
+def series_season_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.series_season_rollup(titles.latest_title_snapshot(title_feed(spark, tables)))
+
+
+def ranked_latest_titles(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.ranked_latest_titles(titles.latest_title_snapshot(title_feed(spark, tables)))
+
+
+def rerank_changed_months(spark: SparkSession, tables: str, cutoff: str = RERANK_CUTOFF) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    raw = title_feed(spark, tables)
+    new_rows = cleaning.clean_titles(raw.where(F.col("feed_day") > F.lit(cutoff).cast("date")))
+    return titles.rerank_changed_months(cleaning.clean_titles(raw), new_rows)
