@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, feed_ops, marts, passengers, reports, titles
+from reelhouse.plans import cleaning, feed_ops, keywords, marts, passengers, reports, titles
 from reelhouse.sources.catalog import read_table
 
 
@@ -232,3 +232,30 @@ def rerank_changed_months(spark: SparkSession, tables: str, cutoff: str = RERANK
     raw = title_feed(spark, tables)
     new_rows = cleaning.clean_titles(raw.where(F.col("feed_day") > F.lit(cutoff).cast("date")))
     return titles.rerank_changed_months(cleaning.clean_titles(raw), new_rows)
+
+
+def _snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.latest_title_snapshot(title_feed(spark, tables))
+
+
+def keyword_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    return keywords.keyword_frequency(_snapshot(spark, tables))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
+    return keywords.genre_pair_cooccurrence(_snapshot(spark, tables))
+
+
+def similar_titles_by_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    return keywords.similar_titles_by_keywords(_snapshot(spark, tables))
+
+
+def approx_similar_titles(spark: SparkSession, tables: str) -> DataFrame:
+    return keywords.approx_similar_titles(_snapshot(spark, tables))
+
+
+def keyword_title_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    from reelhouse.session import cut_lineage
+
+    snapshot = cut_lineage(_snapshot(spark, tables))
+    return keywords.keyword_title_clusters(snapshot, keywords.similar_titles_by_keywords(snapshot))
