@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, feed_ops, keywords, marts, passengers, reports, titles
+from reelhouse.plans import cleaning, estimates, feed_ops, keywords, marts, passengers, reports, titles
 from reelhouse.sources.catalog import read_table
 
 
@@ -259,3 +259,23 @@ def keyword_title_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
     snapshot = cut_lineage(_snapshot(spark, tables))
     return keywords.keyword_title_clusters(snapshot, keywords.similar_titles_by_keywords(snapshot))
+
+
+def approx_distinct_titles_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return estimates.approx_distinct_titles_by_month(clean_feed(spark, tables))
+
+
+def approx_hours_quantiles_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return estimates.approx_hours_quantiles_by_month(clean_feed(spark, tables))
+
+
+def approx_heavy_hitter_titles(spark: SparkSession, tables: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_titles(title_feed(spark, tables))
+
+
+def median_hours_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return estimates.median_hours_by_month(clean_feed(spark, tables))
+
+
+def impute_missing_hours(spark: SparkSession, tables: str) -> DataFrame:
+    return estimates.impute_missing_hours(clean_feed(spark, tables))
