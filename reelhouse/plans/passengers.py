@@ -143,3 +143,10 @@ FROM passengers p LEFT JOIN (
   SELECT pclass, sex, {_umedian_sql('age')} AS group_age FROM passengers GROUP BY pclass, sex
 ) g ON p.pclass = g.pclass AND p.sex = g.sex
 """
+
+
+def export_imputed(imputed: DataFrame, path: str) -> None:
+    """Write the imputed passenger numbers as a folder of headed CSV files."""
+    from reelhouse.sources.csv_files import write_csv
+
+    write_csv(imputed, path)

@@ -1,0 +1,69 @@
+"""Keyed Parquet tables updated in place by micro-batches.
+
+A keyed table is partitioned by a hash bucket of its key. Merging a batch reads only the
+buckets the batch touches, resolves old and new rows per key, checkpoints the merged
+rows and overwrites just those buckets (dynamic partition overwrite). Resolution is a
+function of the rows alone, so replaying a batch after a failure gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelhouse.session import cut_lineage
+
+BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_keyed_table(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
+        return None
+
+
+def merge_into_keyed_table(
+    spark: SparkSession,
+    updates: DataFrame,
+    root: str,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge ``updates`` into the table at ``root``; ``resolve`` reduces rows to one per key.
+
+    ``resolve`` receives stored and new rows together (same columns, no bucket column)
+    and must return the surviving rows with the same columns.
+    """
+    cols = [c for c in updates.columns if c != BUCKET]
+    incoming = updates.select(*cols).withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = read_keyed_table(spark, root)
+    both = incoming
+    if current is not None:
+        stored = current.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+        both = stored.unionByName(incoming)
+    merged = resolve(both.drop(BUCKET)).select(*cols).withColumn(BUCKET, bucket_of(keys, buckets))
+    merged = cut_lineage(merged)
+    (
+        merged.write.partitionBy(BUCKET)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(root)
+    )
+
+
+def read_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The table's rows without the bucket column."""
+    return spark.read.parquet(root).drop(BUCKET)
