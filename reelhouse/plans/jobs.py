@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import cleaning, estimates, feed_ops, keywords, marts, passengers, reports, titles
+from reelhouse.plans import cleaning, estimates, feed_ops, keywords, marts, models, passengers, reports, titles
 from reelhouse.sources.catalog import read_table
 
 
@@ -279,3 +279,19 @@ def median_hours_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def impute_missing_hours(spark: SparkSession, tables: str) -> DataFrame:
     return estimates.impute_missing_hours(clean_feed(spark, tables))
+
+
+def survival_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    return models.survival_classifier(passenger_list(spark, tables))
+
+
+def learned_age_imputation(spark: SparkSession, tables: str) -> DataFrame:
+    return models.learned_age_imputation(passenger_list(spark, tables))
+
+
+def title_hours_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    return models.title_hours_forecast(titles.daily_title_deltas(title_feed(spark, tables)))
+
+
+def title_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    return models.title_recommendations(_snapshot(spark, tables))
