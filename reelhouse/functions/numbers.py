@@ -11,40 +11,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.functions.missing import _col, is_missing
+from reelhouse.functions.missing import _col
 
 # A decimal number with optional sign, fraction and exponent, surrounded by white space.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 _BODY = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-_INT_PART = r"^([+-]?)(\d*)"
 _LONG_LIMIT = 9.223372036854775807e18
 
 
-def is_number(c: Column | str) -> Column:
-    """True when the text is present and matches the decimal pattern."""
-    c = _col(c)
-    return ~is_missing(c) & c.rlike(NUMBER_PATTERN)
+def _body(c: Column) -> Column:
+    """The number text without surrounding white space; '' when not a number, null for null.
 
+    Missing tokens never match the pattern, so they come out as '' too. One regex
+    evaluation serves every later step, which Spark computes once per row.
+    """
+    return F.regexp_extract(c, _BODY, 1)
 
-def _body(c: Column) -> Column:
-    return F.when(is_number(c), F.regexp_extract(c, _BODY, 1))
+
+def is_number(c: Column | str) -> Column:
+    """True when the text is present and matches the decimal pattern."""
+    return F.coalesce(_body(_col(c)) != "", F.lit(False))
 
 
 def parse_double(c: Column | str) -> Column:
     """The number as a double, or null when the text is missing or not a number."""
-    return _body(_col(c)).try_cast("double")
+    body = _body(_col(c))
+    return F.when(body != "", body.try_cast("double"))
 
 
 def parse_count(c: Column | str) -> Column:
     """The number truncated toward zero as a bigint; null when invalid or beyond 64 bits."""
     body = _body(_col(c))
-    has_exponent = body.rlike("[eE]")
-    digits = F.regexp_extract(body, _INT_PART, 2)
-    sign = F.regexp_extract(body, _INT_PART, 1)
-    whole = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
-        F.concat(sign, digits).try_cast("bigint")
-    )
+    has_exponent = body.contains("e") | body.contains("E")
+    int_part = F.substring_index(body, ".", 1)
+    truncated = F.when(int_part.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(int_part.try_cast("bigint"))
     as_double = body.try_cast("double")
     scaled = F.when(F.abs(as_double) < F.lit(_LONG_LIMIT), as_double.cast("bigint"))
-    return F.when(body.isNull(), F.lit(None).cast("bigint")).when(has_exponent, scaled).otherwise(whole)
+    return (
+        F.when(body == "", F.lit(None).cast("bigint"))
+        .when(has_exponent, scaled)
+        .when(body.contains("."), truncated)
+        .otherwise(body.try_cast("bigint"))
+    )
