@@ -337,3 +337,66 @@ SELECT line_id, feed_file, line_no, raw_release_date AS release_date,
                CASE WHEN rating IS NULL THEN 'bad_rating' END], lambda x: x IS NOT NULL) AS reasons
 FROM ({PARSED_FEED_SQL}) WHERE NOT clean
 """
+
+_DISTINCT_LINES_SQL = "(SELECT DISTINCT * FROM title_feed)"
+
+PARSE_RELEASE_DATES_SQL = f"""
+SELECT line_id, release_date, rs, CAST(year(rs) AS INTEGER) AS year, CAST(month(rs) AS INTEGER) AS month
+FROM (SELECT line_id, release_date, {_date_sql(_missing_sql('release_date'))} AS rs FROM {_DISTINCT_LINES_SQL})
+"""
+
+COERCE_FEED_NUMBERS_SQL = f"""
+SELECT line_id, {_count_sql('hours_viewed')} AS hours_viewed, {_count_sql('number_of_ratings')} AS number_of_ratings,
+  {_double_sql('rating')} AS rating
+FROM {_DISTINCT_LINES_SQL}
+"""
+
+PARSE_GENRE_LISTS_SQL = f"""
+SELECT line_id, CASE WHEN g IS NULL THEN NULL ELSE list_filter(g, lambda x, i: list_position(g, x) = i) END AS genres FROM (
+  SELECT line_id, list_filter(list_transform(string_split(regexp_replace({_missing_sql('genre')}, '^\\[+|\\]+$', '', 'g'), ','),
+      lambda x: regexp_replace(replace(x, chr(39), ''), '^[ "]+|[ "]+$', '', 'g')), lambda x: x <> '') AS g
+  FROM {_DISTINCT_LINES_SQL})
+"""
+
+_FIELD_PARSE_SQL = {
+    "release_date": _date_sql,
+    "hours_viewed": _count_sql,
+    "number_of_ratings": _count_sql,
+    "rating": _double_sql,
+}
+
+MISSING_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS column_name, count(*) FILTER (WHERE {f} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {f} IN ({_TOKENS_SQL})) AS tokens, "
+    + (
+        f"count(*) FILTER (WHERE {f} IS NOT NULL AND {f} NOT IN ({_TOKENS_SQL}) AND ({_FIELD_PARSE_SQL[f](f)}) IS NULL)"
+        if f in _FIELD_PARSE_SQL
+        else "CAST(NULL AS BIGINT)"
+    )
+    + " AS unparseable FROM title_feed"
+    for f in FEED_FIELDS
+)
+
+
+def _infer_sql(f: str) -> str:
+    present = f"({f} IS NOT NULL AND {f} NOT IN ({_TOKENS_SQL}))"
+    d = f"({_double_sql(f)})"
+    numeric = f"({d} IS NOT NULL)"
+    whole = f"({numeric} AND floor({d}) = {d} AND abs({d}) < 9.223372036854775807e18)"
+    p = f"count(*) FILTER (WHERE {present})"
+    return (
+        f"SELECT '{f}' AS column_name, CASE WHEN {p} = 0 OR count(*) FILTER (WHERE {present} AND NOT {numeric}) > 0 "
+        f"THEN 'string' WHEN count(*) FILTER (WHERE {present} AND NOT {whole}) > 0 THEN 'double' ELSE 'bigint' END "
+        f"AS inferred_type, {p} AS present FROM title_feed"
+    )
+
+
+INFER_FEED_COLUMN_TYPES_SQL = " UNION ALL ".join(_infer_sql(f) for f in FEED_FIELDS)
+
+CLEAN_OUTPUT_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{CLEAN_TYPES[c]}' AS data_type, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"{'true' if c in REQUIRED_CLEAN_COLUMNS else 'false'} AS required, "
+    f"{'count(*) FILTER (WHERE ' + c + ' IS NULL) = 0' if c in REQUIRED_CLEAN_COLUMNS else 'true'} AS passed "
+    f"FROM ({CLEAN_TITLES_SQL})"
+    for c in CLEAN_COLUMNS
+)
