@@ -52,3 +52,14 @@ def test_recommendations_favour_well_voted_high_ratings(spark, tables):
     assert recs.groupBy("genre_type").count().where("count > 10").count() == 0
     w = recs.where("position = 1").select("genre_type", "score")
     assert w.where(F.col("score").isNull()).count() == 0
+
+
+def test_models_score_after_an_observed_job(spark, passengers_dir, tables):
+    # an observed job first: model scoring must not ship session state to executors
+    from pyspark.sql import Observation
+
+    obs = Observation("warm")
+    jobs.title_feed(spark, tables).observe(obs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert obs.get["n"] > 0
+    assert jobs.survival_classifier(spark, passengers_dir).count() > 0
+    assert jobs.learned_age_imputation(spark, passengers_dir).count() > 0
