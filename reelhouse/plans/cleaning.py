@@ -66,8 +66,16 @@ def parse_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_titles(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed feed lines with a valid release date, vote count and rating; repeats kept."""
-    return parse_feed(raw, keep).where("clean").select(*keep, *CLEAN_COLUMNS)
+    """Typed feed lines with a valid release date, vote count and rating; repeats kept.
+
+    The null checks on the three raw required fields are implied by the cleaning rules;
+    stating them lets the Parquet reader skip row groups and pages without values.
+    """
+    named = to_clean_names(raw)
+    required_present = (
+        F.col("release_date").isNotNull() & F.col("number_of_ratings").isNotNull() & F.col("rating").isNotNull()
+    )
+    return parse_feed(named.where(required_present), keep).where("clean").select(*keep, *CLEAN_COLUMNS)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

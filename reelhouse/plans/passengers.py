@@ -150,3 +150,15 @@ def export_imputed(imputed: DataFrame, path: str) -> None:
     from reelhouse.sources.csv_files import write_csv
 
     write_csv(imputed, path)
+
+
+def impute_csv_table(spark, source: str, target: str, columns: Sequence[str]) -> DataFrame:
+    """Load a headed CSV with inferred types, keep ``columns``, impute and export as CSV.
+
+    Returns the imputed frame that was written.
+    """
+    from reelhouse.sources.typed_csv import read_csv_narrowed
+
+    imputed = impute_with_upper_median(read_csv_narrowed(spark, source), columns)
+    export_imputed(imputed, target)
+    return imputed
