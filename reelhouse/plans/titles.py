@@ -130,7 +130,10 @@ def _same(a: str, b: str):
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def title_history_versions(raw: DataFrame) -> DataFrame:
+HISTORY_COLUMNS = ("title_key", "version", "valid_from", "valid_to", *TRACKED, "is_current")
+
+
+def title_history_versions(raw: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Versioned history of each title's tracked attributes, one row per change.
 
     A title's rows are ordered by (feed_day, arrived_at, line_id). So that no task has
@@ -142,7 +145,10 @@ def title_history_versions(raw: DataFrame) -> DataFrame:
     * versions are numbered by the count of version starts in earlier chunks plus the
       position inside the chunk, and a version ends where the next one starts.
 
-    Copies of a line are identical and adjacent, so they are dropped first.
+    Copies of a line are identical and adjacent, so they are dropped first. ``prior``
+    (title_key, version and tracked values of each title's current stored version) lets
+    the history continue from a stored table: the first new line is compared with it and
+    numbering goes on from its version.
     """
     lines = clean_lines(raw).dropDuplicates(["line_id"])
     keyed = with_title_key(lines).select("title_key", *LATEST_ORDER, *TRACKED)
@@ -156,6 +162,13 @@ def title_history_versions(raw: DataFrame) -> DataFrame:
     previous_chunk = last_of_chunk.select(
         "title_key", "feed_day", F.lag("__last.t").over(days).alias("__chunk_prev")
     )
+    base = F.lit(0).cast("bigint")
+    if prior is not None:
+        stored = prior.select("title_key", F.col("version").cast("bigint").alias("__base"), F.struct(*TRACKED).alias("__stored"))
+        previous_chunk = previous_chunk.join(stored, "title_key", "left").select(
+            "title_key", "feed_day", F.coalesce("__chunk_prev", "__stored").alias("__chunk_prev"), "__base"
+        )
+        base = F.coalesce(F.col("__base"), F.lit(0).cast("bigint"))
     marked = keyed.withColumn("__prev", F.lag(tracked).over(chunk)).withColumn(
         "__pos", F.row_number().over(chunk)
     )
@@ -163,7 +176,7 @@ def title_history_versions(raw: DataFrame) -> DataFrame:
     starts = (
         marked.join(previous_chunk, ["title_key", "feed_day"])
         .where(before.isNull() | ~before.eqNullSafe(tracked))
-        .select("title_key", *LATEST_ORDER, *TRACKED)
+        .select("title_key", *LATEST_ORDER, *TRACKED, base.alias("__base"))
     )
 
     numbered = starts.withColumn("__local", F.row_number().over(chunk)).withColumn(
@@ -182,7 +195,7 @@ def title_history_versions(raw: DataFrame) -> DataFrame:
     last_in_chunk = F.col("__local") == F.col("__in_chunk")
     return numbered.join(per_chunk, ["title_key", "feed_day"]).select(
         "title_key",
-        (F.col("__offset") + F.col("__local")).cast("int").alias("version"),
+        (F.col("__base") + F.col("__offset") + F.col("__local")).cast("int").alias("version"),
         F.col("feed_day").alias("valid_from"),
         F.when(last_in_chunk, F.col("__next_day")).otherwise(F.col("feed_day")).alias("valid_to"),
         *TRACKED,
@@ -190,6 +203,68 @@ def title_history_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_history(spark, new_lines: DataFrame, history_root: str) -> None:
+    """Merge a later feed day's lines into a stored history table.
+
+    Titles in ``new_lines`` continue from their stored current version: new versions
+    are numbered on from it, and a stored current version is closed (``valid_to`` set,
+    ``is_current`` false) when a new version starts. Lines must belong to feed days after
+    those already merged, i.e. feed days are merged in order. Only the key buckets the
+    new lines touch are read and rewritten.
+    """
+    from reelhouse.streaming.keyed_tables import BUCKET, merge_into_keyed_table, read_keyed_table
+
+    stored = read_keyed_table(spark, history_root)
+    prior = None
+    if stored is not None:
+        prior = stored.where("is_current").select("title_key", "version", *TRACKED)
+    fresh = title_history_versions(new_lines, prior=prior)
+    updates = fresh
+    if prior is not None:
+        first_new = fresh.groupBy("title_key").agg(F.min("valid_from").alias("__first"))
+        closed = (
+            stored.where("is_current")
+            .drop(BUCKET)
+            .join(first_new, "title_key")
+            .select(
+                "title_key",
+                "version",
+                "valid_from",
+                F.col("__first").alias("valid_to"),
+                *TRACKED,
+                F.lit(False).alias("is_current"),
+            )
+        )
+        updates = fresh.unionByName(closed)
+
+    def keep_closed(rows: DataFrame) -> DataFrame:
+        # a stored open version and its closed update share (title_key, version); the
+        # closed one wins, since versions are only ever closed
+        payload = [c for c in HISTORY_COLUMNS if c not in ("title_key", "version")]
+        ranked = rows.withColumn("__closed", ~F.col("is_current"))
+        picked = ranked.groupBy("title_key", "version").agg(F.max(F.struct("__closed", *payload)).alias("__r"))
+        return picked.select("title_key", "version", *[F.col(f"__r.{c}").alias(c) for c in payload])
+
+    merge_into_keyed_table(spark, updates.select(*HISTORY_COLUMNS), history_root, ["title_key"], keep_closed)
+
+
+def merge_snapshot_table(spark, new_lines: DataFrame, table_root: str) -> None:
+    """Upsert feed lines into the current-title table; a stored row yields only to a later line."""
+    from reelhouse.streaming.jobs import merge_latest_titles
+
+    merge_latest_titles(spark, new_lines, table_root)
+
+
+def replace_ranked_months(ranked: DataFrame, table_root: str) -> None:
+    """Replace the release-month partitions of a ranked table that ``ranked`` holds."""
+    (
+        ranked.write.partitionBy("year", "month")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(table_root)
+    )
+
+
 SERIES_SUFFIX = r"^(.*): (season \d+|limited series)$"
 
 
