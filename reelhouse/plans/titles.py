@@ -57,10 +57,24 @@ def _keyed_latest(df: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
 
 
 def latest_title_snapshot(raw: DataFrame) -> DataFrame:
-    """One current row per title_key: its latest clean line."""
-    cols = [c for c in SNAPSHOT_COLUMNS if c not in ("title_key",)]
-    latest = _keyed_latest(clean_lines(raw).select(*cols))
-    return latest.select(*SNAPSHOT_COLUMNS)
+    """One current row per title_key: its latest clean line.
+
+    The winner is found from the ordering columns alone: the latest (feed_day,
+    arrived_at, line_id) per raw title, then per title key, so only distinct raw titles
+    are keyed and no wide column (descriptions run to kilobytes) is sorted or shuffled.
+    The winning lines are then picked out of the feed by line id; that table has one
+    row per title, so AQE broadcasts it when it is small and the feed is not shuffled.
+    """
+    lines = clean_lines(raw)
+    per_raw = lines.groupBy("title").agg(F.max(F.struct(*LATEST_ORDER)).alias("__o"))
+    winners = (
+        with_title_key(per_raw)
+        .groupBy("title_key")
+        .agg(F.max("__o").alias("__o"))
+        .select("title_key", F.col("__o.line_id").alias("line_id"))
+    )
+    picked = lines.join(winners, "line_id").dropDuplicates(["line_id"])
+    return picked.select(*SNAPSHOT_COLUMNS)
 
 
 def merge_snapshot(current: DataFrame, updates: DataFrame) -> DataFrame:
