@@ -87,18 +87,25 @@ def similar_titles_by_keywords(snapshot: DataFrame, threshold: float = SIMILARIT
     min_overlap = F.floor((F.col("size") * num + (den - 1)) / den)
     prefix_len = (F.col("size") - min_overlap + 1).cast("int")
     prefixes = sets.select(
-        "title_key", "tokens", "size", F.explode(F.slice("tokens", 1, prefix_len)).alias("token")
+        "title_key", "tokens", "size", F.posexplode(F.slice("tokens", 1, prefix_len)).alias("pos", "token")
     ).withColumn("prefix", F.slice("tokens", 1, prefix_len))
-    pairs = pairs_within_groups(prefixes, ["token"], "title_key", payload=("tokens", "size", "prefix"), block_size=block_size)
+    pairs = pairs_within_groups(
+        prefixes, ["token"], "title_key", payload=("tokens", "size", "prefix", "pos"), block_size=block_size
+    )
+    sa, sb = F.col("a_size"), F.col("b_size")
     # length filter: t*|B| <= |A| and t*|A| <= |B|
-    lengths_ok = (F.col("a_size") * den >= F.col("b_size") * num) & (F.col("b_size") * den >= F.col("a_size") * num)
+    lengths_ok = (sa * den >= sb * num) & (sb * den >= sa * num)
+    # positional filter: when this token is the first shared prefix token, at most
+    # 1 + min(tokens after it in A, tokens after it in B) can be shared
+    bound = F.lit(1) + F.least(sa - F.col("a_pos") - 1, sb - F.col("b_pos") - 1)
+    ok = _overlap_filter(threshold)
     first_shared = F.element_at(F.array_intersect("a_prefix", "b_prefix"), 1)
     shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("bigint")
-    ok = _overlap_filter(threshold)
     verified = (
-        pairs.where(lengths_ok & (F.col("token") == first_shared))
+        pairs.where(lengths_ok & ok(bound, sa, sb))
+        .where(F.col("token") == first_shared)
         .withColumn("shared", shared)
-        .where(ok(F.col("shared"), F.col("a_size"), F.col("b_size")))
+        .where(ok(F.col("shared"), sa, sb))
     )
     return verified.select(
         F.least("a", "b").alias("title_a"),
