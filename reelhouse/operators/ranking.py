@@ -7,6 +7,13 @@ month that a trending title dominates, say) to one task; here the distinct
 the shuffle) and the ranks are joined back on those keys. AQE splits a hot join key or
 turns the join into a broadcast when the ranked keys turn out small.
 
+Among distinct keys the dense rank is simply the position in sort order. So that even a
+group with very many distinct keys is not sorted by one task, the distinct keys are
+range-partitioned on (group, order), each partition counts its keys per group, and a
+key's rank is the count of its group's keys in earlier partitions plus its position
+inside its own partition. The range-partitioned keys are checkpointed so that partition
+numbers stay fixed between the counting and the numbering.
+
 For a top-n report the ranked keys are first cut to ranks <= n (Spark plans the
 filter as a ``WindowGroupLimit`` on both sides of the shuffle), leaving at most
 n rows per group; when the caller can bound the number of groups that table is
@@ -39,12 +46,44 @@ def _as_keys(order: Sequence[OrderKey | str]) -> list[OrderKey]:
 
 
 def _ranked_keys(df: DataFrame, by: Sequence[str], order: list[OrderKey], rank_col: str) -> DataFrame:
+    """Distinct keys with their dense rank, via a window per group (for small top-n cuts)."""
     names = list(by) + [o.name for o in order]
     keys = df.select(*names).distinct()
     w = Window.partitionBy(*by).orderBy(*[o.column() for o in order])
     return keys.withColumn(rank_col, F.dense_rank().over(w))
 
 
+def _ranked_keys_spread(df: DataFrame, by: Sequence[str], order: list[OrderKey], rank_col: str) -> DataFrame:
+    """Distinct keys with their dense rank, without sorting any group in one task."""
+    from reelhouse.session import cut_lineage
+
+    by = list(by)
+    names = by + [o.name for o in order]
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(b).asc_nulls_first() for b in by] + [o.column() for o in order]
+    keys = df.select(*names).distinct()
+    ranged = cut_lineage(keys.repartitionByRange(n, *sort_cols).withColumn("__part", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    blocks = (
+        ranged.groupBy(*by, "__part")
+        .agg(F.count(F.lit(1)).alias("__blk"))
+        .withColumn(
+            "__offset",
+            F.coalesce(
+                F.sum("__blk").over(group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0).cast("bigint"),
+            ),
+        )
+        .drop("__blk")
+    )
+    local = Window.partitionBy(*by, "__part").orderBy(*[o.column() for o in order])
+    with_offsets = _join_back(ranged, blocks, [*by, "__part"], "inner")
+    return with_offsets.select(
+        *names, (F.col("__offset") + F.row_number().over(local)).cast("int").alias(rank_col)
+    )
+
+
 def _join_back(df: DataFrame, ranked: DataFrame, names: list[str], how: str) -> DataFrame:
     renamed = ranked.select(*[F.col(n).alias(f"__rk_{i}") for i, n in enumerate(names)],
                             *[c for c in ranked.columns if c not in names])
@@ -65,7 +104,7 @@ def dense_rank_within(
     tie-break. Null key values are ranked like any other value.
     """
     keys = _as_keys(order)
-    ranked = _ranked_keys(df, by, keys, rank_col)
+    ranked = _ranked_keys_spread(df, by, keys, rank_col)
     return _join_back(df, ranked, list(by) + [k.name for k in keys], "inner")
 
 

@@ -92,3 +92,22 @@ def test_ranking_plan_has_no_python(spark, tables):
     plan = jobs.top_titles(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_dense_rank_of_one_hot_group_spans_partitions(spark):
+    # one group holds most rows and hundreds of distinct keys, so its keys land in
+    # several range partitions and ranks must carry across them
+    rng = random.Random(11)
+    rows = [(1, rng.randint(0, 300), float(rng.randint(0, 3)), f"t{i}") for i in range(3000)]
+    rows += [(2, 5, 1.0, "small"), (2, 5, 1.0, "small"), (2, None, 2.0, "null votes")]
+    df = spark.createDataFrame(rows, "g int, votes int, rating double, title string")
+    got = dense_rank_within(df, ["g"], ["votes", "rating"]).select("g", "votes", "rating", "title", "rank")
+    expected = []
+    for r in rows:
+        peers = {(x[1], x[2]) for x in rows if x[0] == r[0]}
+
+        def key(p):
+            return (p[0] is not None, p[0] if p[0] is not None else 0, p[1])
+
+        expected.append(r + (1 + sum(1 for p in peers if key(p) > key((r[1], r[2]))),))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
