@@ -34,10 +34,15 @@ def record_count(clean: DataFrame) -> DataFrame:
 
 
 def genre_popularity(genres: DataFrame) -> DataFrame:
-    """Each trimmed genre's vote total and its share of all genre votes."""
+    """Each trimmed genre's vote total and its share of all genre votes.
+
+    The grand total is one number from its own aggregation, so the per-genre rows never
+    have to meet in a single task.
+    """
     per_genre = genres.groupBy("genre_type").agg(F.sum("number_of_ratings").alias("votes"))
-    total = F.sum("votes").over(Window.partitionBy())
-    return per_genre.withColumn("share", F.try_divide(F.col("votes").cast("double"), total))
+    total = genres.agg(F.sum("number_of_ratings")).first()[0]
+    share = F.try_divide(F.col("votes").cast("double"), F.lit(total).cast("double")) if total else F.lit(None).cast("double")
+    return per_genre.withColumn("share", share)
 
 
 def most_watched_per_month(clean: DataFrame, n: int = 10) -> DataFrame:
