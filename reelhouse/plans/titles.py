@@ -159,13 +159,13 @@ def title_history_versions(raw: DataFrame, prior: DataFrame | None = None) -> Da
     * versions are numbered by the count of version starts in earlier chunks plus the
       position inside the chunk, and a version ends where the next one starts.
 
-    Copies of a line are identical and adjacent, so they are dropped first. ``prior``
+    Copies of a line are identical and adjacent in that order, so they never start a
+    version and need no de-duplication shuffle. ``prior``
     (title_key, version and tracked values of each title's current stored version) lets
     the history continue from a stored table: the first new line is compared with it and
     numbering goes on from its version.
     """
-    lines = clean_lines(raw).dropDuplicates(["line_id"])
-    keyed = with_title_key(lines).select("title_key", *LATEST_ORDER, *TRACKED)
+    keyed = with_title_key(clean_lines(raw)).select("title_key", *LATEST_ORDER, *TRACKED)
     tracked = F.struct(*TRACKED)
     chunk = Window.partitionBy("title_key", "feed_day").orderBy("arrived_at", "line_id")
     days = Window.partitionBy("title_key").orderBy("feed_day")
