@@ -127,6 +127,7 @@ def approx_similar_titles(
     A pair with Jaccard J shares a band with probability 1 - (1 - J^r)^b; with r=3,
     b=25 that is above 0.96 at J=0.5. Reported similarities are exact.
     """
+    num, den = threshold.as_integer_ratio()
     rows = title_keywords(snapshot)
     k = rows_per_band * bands
     sig = rows.groupBy("title_key").agg(
@@ -150,7 +151,12 @@ def approx_similar_titles(
     shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("bigint")
     sa, sb = F.size("a_tokens"), F.size("b_tokens")
     ok = _overlap_filter(threshold)
-    verified = pairs.where(F.col("band") == first_band).withColumn("shared", shared).where(ok(F.col("shared"), sa, sb))
+    lengths_ok = (sa * den >= sb * num) & (sb * den >= sa * num)
+    verified = (
+        pairs.where(lengths_ok & (F.col("band") == first_band))
+        .withColumn("shared", shared)
+        .where(ok(F.col("shared"), sa, sb))
+    )
     return verified.select(
         F.least("a", "b").alias("title_a"),
         F.greatest("a", "b").alias("title_b"),
