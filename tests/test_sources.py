@@ -107,3 +107,20 @@ def test_query_over_named_view(spark, small_tables):
     clean = jobs.clean_titles(spark, small_tables)
     out = query(clean, "lake_rows", "SELECT year, count(*) AS n FROM lake_rows GROUP BY year")
     assert out.agg(F.sum("n")).first()[0] == clean.count()
+
+
+def test_ingest_sends_rejected_lines_to_quarantine(spark, edge_feed, scratch):
+    from reelhouse.plans.ingest import ingest_feed
+
+    lake, target = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    report = ingest_feed(spark, edge_feed, lake, quarantine_target=target)
+    assert (report.rows_in, report.rows_kept) == (12, 7)
+    rejected = {r["title"]: list(r["reasons"]) for r in spark.read.parquet(os.path.join(target, "feed_quarantine")).collect()}
+    assert rejected == {
+        "Hazel": ["bad_release_date"],
+        "Ivy": ["bad_release_date"],
+        "Juniper": ["bad_number_of_ratings"],
+        "Kapok": ["bad_rating"],
+        "Larch": ["bad_rating"],
+    }
+    assert read_lake(spark, lake).count() == 7
