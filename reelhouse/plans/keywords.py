@@ -140,27 +140,29 @@ def approx_similar_titles(
             for j in range(bands)
         ]
     )
-    banded = sig.select("title_key", "tokens", band_keys.alias("bk")).select(
-        "title_key", "tokens", "bk", F.posexplode("bk").alias("band", "bucket")
-    )
-    pairs = pairs_within_groups(banded, ["band", "bucket"], "title_key", payload=("tokens", "bk"), block_size=block_size)
-    first_band = F.array_position(
-        F.transform(F.arrays_zip(F.col("a_bk").alias("x"), F.col("b_bk").alias("y")), lambda z: z["x"] == z["y"]),
-        True,
-    ) - 1
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("bigint")
-    sa, sb = F.size("a_tokens"), F.size("b_tokens")
-    ok = _overlap_filter(threshold)
+    sets = sig.select("title_key", "tokens", F.size("tokens").alias("size"), band_keys.alias("bk"))
+    banded = sets.select("title_key", "size", F.posexplode("bk").alias("band", "bucket"))
+    # candidates carry only keys and sizes; a pair met in several bands is kept once
+    pairs = pairs_within_groups(banded, ["band", "bucket"], "title_key", payload=("size",), block_size=block_size)
+    sa, sb = F.col("a_size"), F.col("b_size")
     lengths_ok = (sa * den >= sb * num) & (sb * den >= sa * num)
-    verified = (
-        pairs.where(lengths_ok & (F.col("band") == first_band))
-        .withColumn("shared", shared)
-        .where(ok(F.col("shared"), sa, sb))
+    candidates = (
+        pairs.where(lengths_ok)
+        .select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
+        .distinct()
     )
+    tokens = sets.select("title_key", "tokens")
+    with_tokens = candidates.join(
+        tokens.select(F.col("title_key").alias("x"), F.col("tokens").alias("x_tokens")), "x"
+    ).join(tokens.select(F.col("title_key").alias("y"), F.col("tokens").alias("y_tokens")), "y")
+    shared = F.size(F.array_intersect("x_tokens", "y_tokens")).cast("bigint")
+    sx, sy = F.size("x_tokens"), F.size("y_tokens")
+    ok = _overlap_filter(threshold)
+    verified = with_tokens.withColumn("shared", shared).where(ok(F.col("shared"), sx, sy))
     return verified.select(
-        F.least("a", "b").alias("title_a"),
-        F.greatest("a", "b").alias("title_b"),
-        (F.col("shared") / (sa + sb - F.col("shared"))).alias("jaccard"),
+        F.col("x").alias("title_a"),
+        F.col("y").alias("title_b"),
+        (F.col("shared") / (sx + sy - F.col("shared"))).alias("jaccard"),
     )
 
 
