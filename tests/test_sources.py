@@ -124,3 +124,15 @@ def test_ingest_sends_rejected_lines_to_quarantine(spark, edge_feed, scratch):
         "Larch": ["bad_rating"],
     }
     assert read_lake(spark, lake).count() == 7
+
+
+def test_command_line_ingest_and_publish(spark, edge_feed, scratch, capsys):
+    import json
+
+    from reelhouse import cli
+
+    lake, target = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    assert cli.main(["ingest", "--feed", edge_feed, "--lake", lake]) == 0
+    assert json.loads(capsys.readouterr().out.strip()) == {"rows_in": 12, "rows_kept": 7, "rows_dropped": 5}
+    assert cli.main(["publish", "--lake", lake, "--target", target]) == 0
+    assert json.loads(capsys.readouterr().out.strip()) == {"ranked_titles": 7, "top_titles": 6, "title_genres": 8}
