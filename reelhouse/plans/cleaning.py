@@ -386,7 +386,7 @@ MISSING_VALUE_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def _infer_sql(f: str) -> str:
+def _infer_sql(f: str, source: str = "title_feed") -> str:
     present = f"({f} IS NOT NULL AND {f} NOT IN ({_TOKENS_SQL}))"
     d = f"({_double_sql(f)})"
     numeric = f"({d} IS NOT NULL)"
@@ -395,7 +395,7 @@ def _infer_sql(f: str) -> str:
     return (
         f"SELECT '{f}' AS column_name, CASE WHEN {p} = 0 OR count(*) FILTER (WHERE {present} AND NOT {numeric}) > 0 "
         f"THEN 'string' WHEN count(*) FILTER (WHERE {present} AND NOT {whole}) > 0 THEN 'double' ELSE 'bigint' END "
-        f"AS inferred_type, {p} AS present FROM title_feed"
+        f"AS inferred_type, {p} AS present FROM {source}"
     )
 
 

@@ -208,3 +208,17 @@ SELECT title_a, title_b, shared, shared / (sa.n + sb.n - shared) AS jaccard
 FROM p JOIN s sa ON sa.title_key = p.title_a JOIN s sb ON sb.title_key = p.title_b
 WHERE 2 * shared >= sa.n + sb.n - shared
 """
+
+KEYWORD_TITLE_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+nodes AS (SELECT title_key AS node FROM ({LATEST_TITLE_SNAPSHOT_SQL})),
+pairs AS (SELECT title_a, title_b FROM ({SIMILAR_TITLES_BY_KEYWORDS_SQL})),
+e AS (SELECT title_a AS u, title_b AS v FROM pairs UNION SELECT title_b, title_a FROM pairs),
+reach(node, comp) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.v, r.comp FROM reach r JOIN e ON r.node = e.u
+),
+labels AS (SELECT node, min(comp) AS cluster_key FROM reach GROUP BY node)
+SELECT node AS title_key, cluster_key, count(*) OVER (PARTITION BY cluster_key) AS cluster_size FROM labels
+"""

@@ -6,7 +6,7 @@ import pytest
 from reelhouse.plans import jobs, keywords
 from tests.oracle import assert_same, duck
 
-NAMES = ["keyword_frequency", "genre_pair_cooccurrence", "similar_titles_by_keywords"]
+NAMES = ["keyword_frequency", "genre_pair_cooccurrence", "similar_titles_by_keywords", "keyword_title_clusters"]
 
 
 @pytest.mark.parametrize("name", NAMES)
