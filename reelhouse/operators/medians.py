@@ -28,7 +28,7 @@ from reelhouse.session import cut_lineage
 
 def upper_median_index(total: Column) -> Column:
     """Zero-based index of the upper median among ``total`` sorted values."""
-    return F.floor(total / 2).cast("bigint")
+    return F.shiftright(total.cast("bigint"), 1)
 
 
 def _present(df: DataFrame, value: str) -> Column:
