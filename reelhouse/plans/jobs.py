@@ -295,3 +295,8 @@ def title_hours_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def title_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return models.title_recommendations(_snapshot(spark, tables))
+
+
+def daily_trending_titles(spark: SparkSession, tables: str) -> DataFrame:
+    return titles.daily_trending_titles(titles.daily_title_deltas(title_feed(spark, tables)))
+

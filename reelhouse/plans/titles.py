@@ -413,3 +413,26 @@ WHERE (year, month) IN (
   SELECT (CAST(year(rs) AS INTEGER), CAST(month(rs) AS INTEGER)) FROM ({PARSED_FEED_SQL})
   WHERE clean AND feed_day > DATE '2024-06-01')
 """
+
+
+def daily_trending_titles(deltas: DataFrame, n: int = 10) -> DataFrame:
+    """Per feed day, the ``n`` titles whose hours grew most since their previous feed day.
+
+    Built on the per-day deltas (one row per title and day), so the per-day window sees
+    one row per title; the ``row_number`` filter is limited on each task before the shuffle.
+    """
+    growth = deltas.where(F.col("hours_delta").isNotNull())
+    w = Window.partitionBy("feed_day").orderBy(F.desc("hours_delta"), F.asc("title_key"))
+    return (
+        growth.withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= n)
+        .select("feed_day", "position", "title_key", "hours_viewed", "hours_delta")
+    )
+
+
+DAILY_TRENDING_TITLES_SQL = f"""
+SELECT feed_day, CAST(position AS INTEGER) AS position, title_key, hours_viewed, hours_delta FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_day ORDER BY hours_delta DESC, title_key ASC) AS position
+  FROM ({DAILY_TITLE_DELTAS_SQL}) WHERE hours_delta IS NOT NULL)
+WHERE position <= 10
+"""

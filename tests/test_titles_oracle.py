@@ -15,6 +15,7 @@ NAMES = [
     "series_season_rollup",
     "ranked_latest_titles",
     "rerank_changed_months",
+    "daily_trending_titles",
 ]
 
 
