@@ -23,7 +23,6 @@ from reelhouse.functions import (
     strip_brackets,
 )
 from reelhouse.functions.missing import is_missing, is_missing_token, MISSING_TOKENS
-from reelhouse.functions.numbers import NUMBER_PATTERN
 from reelhouse.schemas import CLEAN_COLUMNS, CLEAN_NAMES, CLEAN_TYPES, FEED_FIELDS, REQUIRED_CLEAN_COLUMNS
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import canonical_token, period_label, raw_genre_tokens
 from reelhouse.operators.ranking import MAX_RELEASE_MONTHS, OrderKey, dense_rank_within, top_dense_ranks
-from reelhouse.schemas import GENRE_COLUMNS, RANKED_COLUMNS, TOP_COLUMNS
+from reelhouse.schemas import GENRE_COLUMNS, RANKED_COLUMNS
 from reelhouse.sources.lake import read_lake
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL
 from reelhouse.sources.tables import read_written_table, write_table

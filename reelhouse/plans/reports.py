@@ -11,12 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import canonical_token, period_label
-from reelhouse.operators.ranking import (
-    MAX_RELEASE_MONTHS,
-    MAX_RELEASE_YEARS,
-    OrderKey,
-    top_dense_ranks,
-)
+from reelhouse.operators.ranking import MAX_RELEASE_MONTHS, MAX_RELEASE_YEARS, top_dense_ranks
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL
 from reelhouse.plans.marts import (
     BY_VOTES_THEN_RATING,
