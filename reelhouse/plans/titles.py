@@ -16,6 +16,7 @@ from reelhouse.functions import period_label, present_or_null, title_key
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import OrderKey, dense_rank_within
 from reelhouse.plans.cleaning import PARSED_FEED_SQL, parse_feed
+from reelhouse.session import cut_lineage
 
 LATEST_ORDER = ("feed_day", "arrived_at", "line_id")
 
@@ -165,7 +166,14 @@ def title_history_versions(raw: DataFrame, prior: DataFrame | None = None) -> Da
     the history continue from a stored table: the first new line is compared with it and
     numbering goes on from its version.
     """
-    keyed = with_title_key(clean_lines(raw)).select("title_key", *LATEST_ORDER, *TRACKED)
+    # every step below is clustered by (title, feed day) and reads these narrow rows
+    # several times: shuffle them once and keep them in the shared checkpoint folder, so
+    # the feed is scanned, parsed and keyed once and the partitioning is reused
+    keyed = cut_lineage(
+        with_title_key(clean_lines(raw))
+        .select("title_key", *LATEST_ORDER, *TRACKED)
+        .repartition("title_key", "feed_day")
+    )
     tracked = F.struct(*TRACKED)
     chunk = Window.partitionBy("title_key", "feed_day").orderBy("arrived_at", "line_id")
     days = Window.partitionBy("title_key").orderBy("feed_day")
