@@ -23,6 +23,7 @@ from reelhouse.functions import genre_list
 from reelhouse.operators.components import connected_components
 from reelhouse.operators.pairs import pairs_within_groups
 from reelhouse.plans.titles import LATEST_TITLE_SNAPSHOT_SQL
+from reelhouse.session import cut_lineage
 
 SIMILARITY_THRESHOLD = 0.5
 
@@ -82,7 +83,8 @@ def _overlap_filter(threshold: float):
 def similar_titles_by_keywords(snapshot: DataFrame, threshold: float = SIMILARITY_THRESHOLD, block_size: int = 2048) -> DataFrame:
     """Exact pairs of titles whose keyword sets have Jaccard similarity >= ``threshold``."""
     num, den = threshold.as_integer_ratio()
-    sets = _ordered_sets(snapshot)
+    # one row per title, read by several branches below: materialise it once
+    sets = cut_lineage(_ordered_sets(snapshot))
     # prefix length s - ceil(t*s) + 1, with ceil(t*s) in integer arithmetic
     min_overlap = F.floor((F.col("size") * num + (den - 1)) / den)
     prefix_len = (F.col("size") - min_overlap + 1).cast("int")
@@ -140,7 +142,7 @@ def approx_similar_titles(
             for j in range(bands)
         ]
     )
-    sets = sig.select("title_key", "tokens", F.size("tokens").alias("size"), band_keys.alias("bk"))
+    sets = cut_lineage(sig.select("title_key", "tokens", F.size("tokens").alias("size"), band_keys.alias("bk")))
     banded = sets.select("title_key", "size", F.posexplode("bk").alias("band", "bucket"))
     # candidates carry only keys and sizes; a pair met in several bands is kept once
     pairs = pairs_within_groups(banded, ["band", "bucket"], "title_key", payload=("size",), block_size=block_size)

@@ -102,20 +102,12 @@ def top_title_counts(top: DataFrame) -> DataFrame:
 def monthly_podium(top: DataFrame) -> DataFrame:
     """Distinct titles at each top rank of each month, sorted and joined with ``; ``.
 
-    Titles are made distinct by a grouped aggregation first, so the collected list per
-    (month, rank) holds only distinct titles, which is what the report prints.
+    ``collect_set`` de-duplicates titles on every task before the shuffle, so each
+    (month, rank) group only ever holds its distinct titles, which is what the report prints.
     """
-    distinct_titles = top.where(F.col("title").isNotNull()).select("yearandmonth", "rank", "title").distinct()
-    per_rank = distinct_titles.groupBy("yearandmonth", "rank").agg(
-        F.array_join(F.sort_array(F.collect_list("title")), "; ").alias("titles"),
-        F.count(F.lit(1)).alias("title_count"),
-    )
-    ranks = top.select("yearandmonth", "rank").distinct()
-    return ranks.join(per_rank, ["yearandmonth", "rank"], "left").select(
-        "yearandmonth",
-        "rank",
-        F.coalesce("titles", F.lit("")).alias("titles"),
-        F.coalesce("title_count", F.lit(0).cast("bigint")).alias("title_count"),
+    return top.groupBy("yearandmonth", "rank").agg(
+        F.array_join(F.sort_array(F.collect_set("title")), "; ").alias("titles"),
+        F.count_distinct("title").alias("title_count"),
     )
 
 
