@@ -110,7 +110,7 @@ def genre_availability(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vote_rating_correlation(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.vote_rating_correlation(marts.ranked_titles(clean_feed(spark, tables), ordered=False))
+    return reports.vote_rating_correlation(clean_feed(spark, tables))
 
 
 def top_title_counts(spark: SparkSession, tables: str) -> DataFrame:

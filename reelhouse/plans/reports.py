@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import canonical_token, period_label
-from reelhouse.operators.ranking import MAX_RELEASE_MONTHS, MAX_RELEASE_YEARS, top_dense_ranks
+from reelhouse.operators.ranking import MAX_RELEASE_MONTHS, MAX_RELEASE_YEARS, dense_rank_within, top_dense_ranks
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL
 from reelhouse.plans.marts import (
     BY_VOTES_THEN_RATING,
@@ -81,17 +81,36 @@ def genre_availability(genres: DataFrame) -> DataFrame:
     )
 
 
-def _pearson(x: str, y: str):
-    denom = F.stddev_pop(x) * F.stddev_pop(y)
-    return F.try_divide(F.covar_pop(x, y), F.when(denom != 0, denom))
+def _weighted_pearson(x: str, y: str, w: str = "__w"):
+    n, sx, sy = F.sum(w), F.sum(F.col(w) * F.col(x)), F.sum(F.col(w) * F.col(y))
+    sxx = F.sum(F.col(w) * F.col(x) * F.col(x))
+    syy = F.sum(F.col(w) * F.col(y) * F.col(y))
+    sxy = F.sum(F.col(w) * F.col(x) * F.col(y))
+    var_x, var_y = n * sxx - sx * sx, n * syy - sy * sy
+    denom = F.sqrt(var_x * var_y)
+    return F.when((var_x > 0) & (var_y > 0), (n * sxy - sx * sy) / denom)
 
 
-def vote_rating_correlation(ranked: DataFrame) -> DataFrame:
-    """Pearson coefficients of votes, rating and monthly rank; null on zero variance."""
+def vote_rating_correlation(clean: DataFrame) -> DataFrame:
+    """Pearson coefficients of votes, rating and monthly rank over all ranked rows.
+
+    Rows sharing (month, votes, rating) share their rank, so the coefficients are computed
+    from the distinct keys weighted by how many rows hold them: the rank is never joined
+    back onto the feed rows. A coefficient is null when either input has no variance.
+    """
+    keys = clean.groupBy("year", "month", "number_of_ratings", "rating").agg(
+        F.count(F.lit(1)).cast("double").alias("__w")
+    )
+    ranked = dense_rank_within(keys, MONTH, BY_VOTES_THEN_RATING).select(
+        F.col("number_of_ratings").cast("double").alias("v"),
+        F.col("rating").alias("r"),
+        F.col("rank").cast("double").alias("k"),
+        "__w",
+    )
     return ranked.agg(
-        _pearson("number_of_ratings", "rating").alias("votes_rating"),
-        _pearson("number_of_ratings", "rank").alias("votes_rank"),
-        _pearson("rating", "rank").alias("rating_rank"),
+        _weighted_pearson("v", "r").alias("votes_rating"),
+        _weighted_pearson("v", "k").alias("votes_rank"),
+        _weighted_pearson("r", "k").alias("rating_rank"),
     )
 
 

@@ -111,3 +111,15 @@ def test_dense_rank_of_one_hot_group_spans_partitions(spark):
 
         expected.append(r + (1 + sum(1 for p in peers if key(p) > key((r[1], r[2]))),))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_correlation_is_null_without_variance(spark):
+    import datetime
+
+    from reelhouse.plans.reports import vote_rating_correlation
+
+    rows = [(2023, 3, v, 7.0, datetime.date(2023, 3, 1)) for v in (10, 20, 30, 30)]
+    df = spark.createDataFrame(rows, "year int, month int, number_of_ratings bigint, rating double, rs date")
+    got = vote_rating_correlation(df).first()
+    assert got["votes_rating"] is None and got["rating_rank"] is None
+    assert abs(got["votes_rank"] + 1.0) < 1e-12
