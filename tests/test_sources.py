@@ -136,3 +136,17 @@ def test_command_line_ingest_and_publish(spark, edge_feed, scratch, capsys):
     assert json.loads(capsys.readouterr().out.strip()) == {"rows_in": 12, "rows_kept": 7, "rows_dropped": 5}
     assert cli.main(["publish", "--lake", lake, "--target", target]) == 0
     assert json.loads(capsys.readouterr().out.strip()) == {"ranked_titles": 7, "top_titles": 6, "title_genres": 8}
+
+
+def test_command_line_impute_round_trip(spark, small_tables, scratch):
+    from reelhouse import cli
+    from reelhouse.plans.passengers import NUMERIC_PASSENGER_COLUMNS, impute_with_upper_median
+
+    passengers = jobs.passenger_list(spark, small_tables)
+    source, target = os.path.join(scratch, "passengers"), os.path.join(scratch, "imputed")
+    write_csv(passengers, source)
+    assert cli.main(["impute", "--source", source, "--target", target]) == 0
+    want = impute_with_upper_median(passengers)
+    back = read_csv_typed(spark, target, want.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert back.columns == list(NUMERIC_PASSENGER_COLUMNS)
