@@ -78,9 +78,13 @@ def publish_marts(
     mode: str = "overwrite",
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    ranked_by_month: bool = False,
 ) -> DataFrame:
     """Read the whole lake, write the three marts in ``mode`` and report their row counts.
 
+    With ``ranked_by_month`` the ranked table is laid out in year/month folders, so that
+    re-ranking the months a new feed day touches can replace just those folders.
+
     The lake is read from its root so ``year`` and ``month`` come from the partition
     folders. Each table is written by its own job; in overwrite mode a rerun is the
     recovery after a failure between writes. The report counts each written table
@@ -88,7 +92,8 @@ def publish_marts(
     """
     clean = read_lake(spark, lake_root)
     for name, plan in build_marts(clean).items():
-        write_table(plan, target, name, mode=mode, fmt=fmt, options=options)
+        layout = ("year", "month") if ranked_by_month and name == "ranked_titles" else ()
+        write_table(plan, target, name, mode=mode, fmt=fmt, options=options, partition_by=layout)
     counts = [
         read_written_table(spark, target, name, fmt=fmt).select(
             F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows")

@@ -58,3 +58,17 @@ def test_quarantine_table_holds_rejected_lines(spark, tables, scratch):
     quarantine_feed_lines(feed, scratch)
     stored = spark.read.parquet(os.path.join(scratch, "feed_quarantine"))
     assert stored.count() + jobs.clean_titles(spark, tables).count() == feed.count()
+
+
+def test_publish_by_month_then_replace_touched_months(spark, tables, scratch):
+    from reelhouse.plans import marts
+    from reelhouse.sources.lake import write_lake
+
+    lake, target = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    clean = jobs.clean_titles(spark, tables)
+    write_lake(clean, lake)
+    marts.publish_marts(spark, lake, target, ranked_by_month=True)
+    ranked_root = os.path.join(target, "ranked_titles")
+    titles.replace_ranked_months(jobs.rerank_changed_months(spark, tables), ranked_root)
+    cols = ["title", "year", "month", "yearandmonth", "rank", "number_of_ratings", "rating"]
+    assert _bag(spark.read.parquet(ranked_root).select(*cols)) == _bag(jobs.ranked_titles(spark, tables).select(*cols))
