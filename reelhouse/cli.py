@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
     pub.add_argument("--format", default="parquet", help="writer format, e.g. a warehouse connector")
     pub.add_argument("--option", action="append", default=[], help="writer option key=value")
+    pub.add_argument("--ranked-by-month", action="store_true", help="lay out ranked_titles in year/month folders")
 
     st = sub.add_parser("stream-ingest", help="ingest newly landed feed files once, then stop")
     st.add_argument("--landing", required=True)
@@ -69,7 +70,10 @@ def main(argv: list[str] | None = None) -> int:
         from reelhouse.plans.marts import publish_marts
 
         options = dict(o.split("=", 1) for o in args.option)
-        counts = publish_marts(spark, args.lake, args.target, mode=args.mode, fmt=args.format, options=options)
+        counts = publish_marts(
+            spark, args.lake, args.target, mode=args.mode, fmt=args.format, options=options,
+            ranked_by_month=args.ranked_by_month,
+        )
         print(json.dumps({r["mart"]: r["rows"] for r in counts.collect()}))
     elif args.command == "stream-ingest":
         from reelhouse.streaming.jobs import incremental_feed_ingest
