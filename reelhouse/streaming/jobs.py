@@ -26,7 +26,7 @@ from reelhouse.functions import canonical_token, raw_genre_tokens
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.plans.cleaning import parse_feed
 from reelhouse.plans.marts import top_titles
-from reelhouse.plans.titles import LATEST_ORDER, SNAPSHOT_COLUMNS, with_title_key
+from reelhouse.plans.titles import LATEST_ORDER, SNAPSHOT_COLUMNS
 from reelhouse.schemas import CLEAN_COLUMNS, feed_csv_schema
 from reelhouse.sources.feed import CSV_READ_OPTIONS
 from reelhouse.streaming.keyed_tables import merge_into_keyed_table
@@ -135,13 +135,14 @@ def hourly_arrival_counts(lines: DataFrame, table_root: str, checkpoint: str, av
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """Clean lines with a title reduced to the latest one per title key (snapshot columns)."""
-    parsed = parse_feed(lines, keep=LATEST_ORDER)
-    clean = parsed.where(F.col("clean") & F.col("title").isNotNull())
-    cols = [c for c in SNAPSHOT_COLUMNS if c != "title_key"]
-    keyed = with_title_key(clean.select(*cols))
-    payload = [c for c in SNAPSHOT_COLUMNS if c not in ("title_key", *LATEST_ORDER)]
-    return latest_per_key(keyed, ["title_key"], LATEST_ORDER, payload=payload).select(*SNAPSHOT_COLUMNS)
+    """Clean lines with a title reduced to the latest one per title key (snapshot columns).
+
+    Same plan as the batch snapshot: winners are found from the ordering columns and
+    only the winning lines carry their long text into the merge.
+    """
+    from reelhouse.plans.titles import latest_title_snapshot
+
+    return latest_title_snapshot(lines)
 
 
 def _later_wins(rows: DataFrame) -> DataFrame:
