@@ -40,21 +40,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(mins.select("u", F.col("m").alias("v"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Row count and two order-free hashes of the edges: equal for equal edge sets."""
+    row = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``u`` and ``v``. Returns ``node`` and
-    ``component``. Isolated nodes are their own component.
+    ``component``. Isolated nodes are their own component. Rounds go on until one changes
+    nothing.
     """
     current = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, state = None, _state(current)
+    while state != before:
+        current = cut_lineage(_small_star(_large_star(current)))
+        before, state = state, _state(current)
     labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return nodes.join(labels.withColumnRenamed("u", "node"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
