@@ -1,0 +1,27 @@
+"""Connect near items within a block without listing all their pairs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+
+def spanning_links(
+    size: int, near: Callable[[int, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links between positions that connect all items joined by chains of near ones.
+
+    ``near(at, others)`` tells which of ``others`` are near item ``at``. Each item is reached
+    once, so there are fewer links than items.
+    """
+    rest = np.arange(size)
+    while rest.size:
+        reached, rest = [rest[:1]], rest[1:]
+        while reached and rest.size:
+            for at in reached.pop():
+                found = near(at, rest)
+                if found.any():
+                    yield np.full(np.count_nonzero(found), at), rest[found]
+                    reached.append(rest[found])
+                    rest = rest[~found]

@@ -12,6 +12,7 @@ from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.simhash import near_duplicate_components
 from reelhouse.llm.token_counts import count_tokens
+from reelhouse.llm.vectors import near_duplicate_vectors
 from reelhouse.llm.words import WORD
 from reelhouse.session import cut_lineage
 from reelhouse.sources.catalog import read_table
@@ -55,3 +56,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     sized = cut_lineage(documents.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("words")))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
     return mix_sources(sized, F.col("words")).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to near duplicates of its label, and the one kept of each group."""
+    found = near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumnRenamed("component", "component_id")

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.links import spanning_links
 from reelhouse.operators.components import connected_components
 from reelhouse.session import cut_lineage
 
@@ -76,20 +77,6 @@ def _copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"anchor": found | side << 32, "fingerprint": bits[rows], "node": batch["node"].to_numpy()[rows]})
 
 
-def spanning_links(bits: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links (positions) that connect all fingerprints joined by chains of near ones."""
-    rest = np.arange(len(bits))
-    while rest.size:
-        reached, rest = [rest[:1]], rest[1:]
-        while reached and rest.size:
-            for at in reached.pop():
-                near = np.bitwise_count(bits[rest] ^ bits[at]) <= distance
-                if near.any():
-                    yield np.full(near.sum(), at), rest[near]
-                    reached.append(rest[near])
-                    rest = rest[~near]
-
-
 def _compare(anchor: np.ndarray, bits: np.ndarray, node: np.ndarray, distance: int) -> pd.DataFrame:
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
     sizes = np.diff(starts, append=len(anchor))
@@ -97,7 +84,8 @@ def _compare(anchor: np.ndarray, bits: np.ndarray, node: np.ndarray, distance: i
     pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= distance]
     u, v = [pairs], [pairs + 1]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
-        for a, b in spanning_links(bits[start : start + size], distance):
+        group = bits[start : start + size]
+        for a, b in spanning_links(size, lambda at, rest, group=group: np.bitwise_count(group[rest] ^ group[at]) <= distance):
             u.append(a + start)
             v.append(b + start)
     return pd.DataFrame({"u": node[np.concatenate(u)], "v": node[np.concatenate(v)]}).drop_duplicates()
