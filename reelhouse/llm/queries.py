@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.host_rules import judge_documents
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.simhash import near_duplicate_components
@@ -62,3 +63,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links to near duplicates of its label, and the one kept of each group."""
     found = near_duplicate_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumnRenamed("component", "component_id")
+
+
+def host_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule measures, and whether it and its source pass the rules."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return judge_documents(documents).drop("source")
