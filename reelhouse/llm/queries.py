@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.host_rules import judge_documents
+from reelhouse.llm.lattice import score_documents
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.quality import learn_quality, quality_score
 from reelhouse.llm.simhash import near_duplicate_components
 from reelhouse.llm.token_counts import count_tokens
 from reelhouse.llm.vectors import near_duplicate_vectors
@@ -24,6 +26,11 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """The bytes of a subword vocabulary in ``folder``, by default that of ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most 1024 tokens."""
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
@@ -69,3 +76,22 @@ def host_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule measures, and whether it and its source pass the rules."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return judge_documents(documents).drop("source")
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from learning: one in ``parts``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labels."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    ranking = learn_quality(documents, read_table(spark, folder, "labels").where(~held_out(5)))
+    scored = documents.select("doc_id", held_out(5).alias("held_out"), quality_score(F.col("text"), ranking).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under word counts and under the subword lattice."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out(10).alias("held_out"))
+    return score_documents(documents, vocabulary_file("piece_bpe_32k.model"))
