@@ -14,6 +14,7 @@ from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.quality import learn_quality, quality_score
 from reelhouse.llm.simhash import near_duplicate_components
+from reelhouse.llm.substrings import kept_digests, repeated_passages
 from reelhouse.llm.token_counts import count_tokens
 from reelhouse.llm.vectors import near_duplicate_vectors
 from reelhouse.llm.words import WORD
@@ -95,3 +96,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under word counts and under the subword lattice."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out(10).alias("held_out"))
     return score_documents(documents, vocabulary_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those in 50-word passages of earlier documents, and a digest of the rest."""
+    return kept_digests(repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text")))

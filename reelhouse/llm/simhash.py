@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.links import spanning_links
+from reelhouse.llm.grouping import spanning_links, whole_groups
 from reelhouse.operators.components import connected_components
 from reelhouse.session import cut_lineage
 
@@ -97,15 +97,8 @@ def near_links(nodes: DataFrame, distance: int = FARTHEST) -> DataFrame:
         raise ValueError(f"distance must be 0 to {FARTHEST}")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch])
-            anchor = rows["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-            yield _compare(*(rows[c].to_numpy()[:whole] for c in ("anchor", "fingerprint", "node")), distance)
-            rest = rows.iloc[whole:]
-        if rest is not None:
-            yield _compare(*(rest[c].to_numpy() for c in ("anchor", "fingerprint", "node")), distance)
+        for rows in whole_groups(batches, ["anchor"]):
+            yield _compare(*(rows[c].to_numpy() for c in ("anchor", "fingerprint", "node")), distance)
 
     copies = nodes.mapInPandas(_copies, "anchor long, fingerprint long, node long")
     return copies.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "u long, v long")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from reelhouse.llm.links import spanning_links
+from reelhouse.llm.grouping import pair_blocks, spanning_links
 from reelhouse.operators.components import connected_components
 from reelhouse.session import cut_lineage
 
@@ -134,10 +134,7 @@ def near_duplicate_vectors(
     group = ["label", "width", "cell"]
     placed = placed.withColumn("width", F.size("vector"))
     blocks = placed.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("blocks"))
-    cut = placed.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
-        {"left": F.least("block", "other"), "right": F.greatest("block", "other")}
-    )
+    paired = pair_blocks(placed.join(blocks, group), F.col("node"), F.col("blocks"))
     found = cut_lineage(
         paired.groupBy(*group, "left", "right").applyInPandas(
             lambda rows: _compare(rows, cells, cosine), "u long, v long, links long"
