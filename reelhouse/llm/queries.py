@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.host_rules import judge_documents
 from reelhouse.llm.lattice import score_documents
+from reelhouse.llm.main_text import main_text
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.quality import learn_quality, quality_score
@@ -101,3 +102,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those in 50-word passages of earlier documents, and a digest of the rest."""
     return kept_digests(repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    found = main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
