@@ -78,6 +78,7 @@ def _copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare(anchor: np.ndarray, bits: np.ndarray, node: np.ndarray, distance: int) -> pd.DataFrame:
+    bits = bits.view(np.uint64)  # bitwise_count takes the absolute value of signed numbers
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
     sizes = np.diff(starts, append=len(anchor))
     pairs = starts[sizes == 2]
