@@ -5,9 +5,9 @@ cut it into pieces of an existing subword vocabulary, by forward recursion in lo
 seen in training are entries of the lattice as well. Piece probabilities come from the training
 words, cut by the vocabulary's own library; bytes spell characters that no piece has.
 
-Words are counted over the whole corpus and each distinct word is scored once. The most frequent
-ones (``top_words``, a fixed bound) go to every worker; only a document's rarer words are joined
-with the table of scored words.
+Words are counted over the whole corpus and each distinct word is scored once. Those with a given
+share of all words, so a bounded number, go to every worker; only a document's rarer words are
+joined with the table of scored words.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def _piece_counts(words: DataFrame, model: bytes) -> np.ndarray:
     return counts
 
 
-def score_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", top_words: int = 100_000) -> DataFrame:
+def score_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", frequent: float = 1e-6) -> DataFrame:
     """Each document's ``base_score`` and ``score`` with the counts they rest on.
 
     ``docs`` has ``text`` and ``held_out`` beside the id; ``model`` is the content of a
@@ -141,14 +141,14 @@ def score_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", to
             yield batch.assign(base=np.log10((batch["seen"] + 0.1) / base_total), log=log)
 
     scored = cut_lineage(words.mapInPandas(score, "word binary, seen long, base double, log double"))
-    top = scored.orderBy(F.desc("seen"), "word").limit(top_words).toPandas()
-    frequent = docs.sparkSession.sparkContext.broadcast(
+    top = scored.where(F.col("seen") >= max(1, frequent * seen)).toPandas()  # at most 1 / frequent words
+    common = docs.sparkSession.sparkContext.broadcast(
         dict(zip(map(bytes, top["word"]), zip(top["seen"] > 0, top["base"], top["log"], strict=True), strict=True))
     )
     of_end = (trained > 0, math.log10((trained + 0.1) / base_total), math.log10(end))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, row = frequent.value, TaskContext.get().partitionId() << 36
+        known, row = common.value, TaskContext.get().partitionId() << 36
         for batch in batches:
             whole, rare = [], []
             for name, text, held in batch.itertuples(index=False):
