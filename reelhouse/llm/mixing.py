@@ -24,6 +24,7 @@ from reelhouse.session import cut_lineage
 MOST_SOURCES = 10_000
 BINS = 1024
 MOST_BLOCKS = 100_000_000
+MOST_LEVELS = 8
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], most: float = 3.0) -> list[float]:
@@ -75,7 +76,8 @@ def mix_sources(
     source_column: str = "source",
     weights: Sequence[float] = (1, 2, 3),
     most: int = 3,
-    levels: int = 6,
+    levels: int | None = None,
+    shard_size: int = 2_000_000,
     block_size: int = 10_000,
     seed: int = 42,
 ) -> DataFrame:
@@ -84,8 +86,9 @@ def mix_sources(
     The sources in code-point order, null last, have ``weights`` in turn and share the total
     size; none gives more than ``most`` times its own size. Adds (replacing columns of the same
     name) ``size``, ``source_size``, ``target`` and ``draws``, an array with one entry per
-    copy: ``copy``, the ``words`` it gives, its ``shard`` of ``2**levels`` and a random
-    ``position`` in it. A source's draws add up to its rounded target, so at most one document
+    copy: ``copy``, the ``words`` it gives, its ``shard`` of ``2**levels``, a random ``part`` of
+    that shard and a random ``position`` in it. Shards and then parts grow in number with the
+    data, so that a part holds about ``shard_size``. A source's draws add up to its rounded target, so at most one document
     of each source is taken in part. Rows of size 0 or null are never drawn; repeated rows and
     rows with a null id are drawn like others.
     """
@@ -100,6 +103,9 @@ def mix_sources(
     found = sorted(found, key=lambda row: (row[0] is None, row[0] or ""))
     sizes = [row[1] for row in found]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most)
+    if levels is None:
+        levels = min(MOST_LEVELS, max(1, (sum(sizes) // shard_size).bit_length()))
+    parts = max(1, (sum(sizes) >> levels) // shard_size)
     block = max(block_size, -(-sum(sizes) // MOST_BLOCKS))
     quotas = [-(-round(target) // block) for target in targets]
     rng = np.random.default_rng(seed)
@@ -130,6 +136,7 @@ def mix_sources(
             copy.alias("copy"),
             F.greatest(F.lit(0), F.least("size", F.col("_take") - at)).cast("long").alias("words"),
             _shard(F.floor(at / block), F.col("_quota"), F.col("_step"), F.col("_lefts"), levels).alias("shard"),
+            F.pmod(F.xxhash64(copy, "_spread"), F.lit(parts)).alias("part"),
             F.xxhash64("_spread", copy).alias("position"),
         )
 
@@ -150,7 +157,7 @@ def drawn_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
     text = F.when(F.col("_draw.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col(text_column))
     return (
         drawn.withColumn(text_column, text)
-        .repartition(F.col("_draw.shard"))
-        .sortWithinPartitions("_draw.shard", "_draw.position")
+        .repartition(F.col("_draw.shard"), F.col("_draw.part"))
+        .sortWithinPartitions("_draw.shard", "_draw.part", "_draw.position")
         .drop("size", "source_size", "target", "draws", "_draw")
     )
