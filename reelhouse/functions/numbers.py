@@ -17,7 +17,7 @@ from reelhouse.functions.missing import _col
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 _BODY = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-_LONG_LIMIT = 9.223372036854775807e18
+_EXACT = "decimal(38,19)"  # every 64-bit number with 19 digits after the point
 
 
 def _body(c: Column) -> Column:
@@ -46,11 +46,16 @@ def parse_count(c: Column | str) -> Column:
     has_exponent = body.contains("e") | body.contains("E")
     int_part = F.substring_index(body, ".", 1)
     truncated = F.when(int_part.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(int_part.try_cast("bigint"))
-    as_double = body.try_cast("double")
-    scaled = F.when(F.abs(as_double) < F.lit(_LONG_LIMIT), as_double.cast("bigint"))
+    scaled = body.try_cast(_EXACT).try_cast("bigint")
     return (
         F.when(body == "", F.lit(None).cast("bigint"))
         .when(has_exponent, scaled)
         .when(body.contains("."), truncated)
         .otherwise(body.try_cast("bigint"))
     )
+
+
+def is_whole(c: Column | str) -> Column:
+    """True when the text is a number without a fraction within 64 bits, judged on its digits."""
+    exact = _body(_col(c)).try_cast(_EXACT)
+    return F.coalesce(exact == parse_count(c).cast(_EXACT), F.lit(False))

@@ -45,14 +45,6 @@ def _as_keys(order: Sequence[OrderKey | str]) -> list[OrderKey]:
     return [o if isinstance(o, OrderKey) else OrderKey(o) for o in order]
 
 
-def _ranked_keys(df: DataFrame, by: Sequence[str], order: list[OrderKey], rank_col: str) -> DataFrame:
-    """Distinct keys with their dense rank, via a window per group (for small top-n cuts)."""
-    names = list(by) + [o.name for o in order]
-    keys = df.select(*names).distinct()
-    w = Window.partitionBy(*by).orderBy(*[o.column() for o in order])
-    return keys.withColumn(rank_col, F.dense_rank().over(w))
-
-
 def _ranked_keys_spread(df: DataFrame, by: Sequence[str], order: list[OrderKey], rank_col: str) -> DataFrame:
     """Distinct keys with their dense rank, without sorting any group in one task."""
     from reelhouse.session import cut_lineage
@@ -109,27 +101,11 @@ def dense_rank_within(
 
 
 def top_dense_ranks(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[OrderKey | str],
-    n: int,
-    rank_col: str = "rank",
-    max_groups: int | None = None,
+    df: DataFrame, by: Sequence[str], order: Sequence[OrderKey | str], n: int, rank_col: str = "rank"
 ) -> DataFrame:
     """Rows of ``df`` whose dense rank within ``by`` is at most ``n``, ties included.
 
-    ``max_groups`` is a proven upper bound on the number of ``by`` groups (for release
-    months, 12 per four-digit year). With it the at most ``n * max_groups`` ranked keys
-    are broadcast; without it the join is left to AQE.
+    Spark limits each group before the shuffle, so only candidates for the top ranks move.
     """
-    keys = _as_keys(order)
-    ranked = _ranked_keys(df, by, keys, rank_col).where(F.col(rank_col) <= n)
-    if max_groups is not None and n * max_groups <= 2_000_000:
-        ranked = F.broadcast(ranked)
-    return _join_back(df, ranked, list(by) + [k.name for k in keys], "inner")
-
-
-# Release months are keyed by a four-digit year and a month, so a table with one row per
-# (month, rank) has at most this many groups.
-MAX_RELEASE_MONTHS = 10_000 * 12
-MAX_RELEASE_YEARS = 10_000
+    within = Window.partitionBy(*by).orderBy(*[key.column() for key in _as_keys(order)])
+    return df.withColumn(rank_col, F.dense_rank().over(within)).where(F.col(rank_col) <= n)

@@ -23,6 +23,7 @@ from reelhouse.functions import (
     strip_brackets,
 )
 from reelhouse.functions.missing import is_missing, is_missing_token, MISSING_TOKENS
+from reelhouse.functions.numbers import is_whole
 from reelhouse.schemas import CLEAN_COLUMNS, CLEAN_NAMES, CLEAN_TYPES, FEED_FIELDS, REQUIRED_CLEAN_COLUMNS
 
 
@@ -212,8 +213,7 @@ def infer_column_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         col = F.col(c).cast("string")
         present = ~is_missing(col)
         numeric = is_number(col)
-        as_double = parse_double(col)
-        whole = numeric & (F.floor(as_double) == as_double) & (F.abs(as_double) < F.lit(9.223372036854775807e18))
+        whole = numeric & is_whole(col)
         aggs += [
             F.count_if(present).alias(f"{c}__present"),
             F.count_if(present & ~numeric).alias(f"{c}__text"),

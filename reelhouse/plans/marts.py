@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import canonical_token, period_label, raw_genre_tokens
-from reelhouse.operators.ranking import MAX_RELEASE_MONTHS, OrderKey, dense_rank_within, top_dense_ranks
+from reelhouse.operators.ranking import OrderKey, dense_rank_within, top_dense_ranks
 from reelhouse.schemas import GENRE_COLUMNS, RANKED_COLUMNS
 from reelhouse.sources.lake import read_lake
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL
@@ -36,7 +36,7 @@ def ranked_titles(clean: DataFrame, ordered: bool = True) -> DataFrame:
 
 def top_titles(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     """Rows holding one of the first ``n`` dense ranks of their release month, ties included."""
-    top = top_dense_ranks(clean, MONTH, BY_VOTES_THEN_RATING, n, max_groups=MAX_RELEASE_MONTHS)
+    top = top_dense_ranks(clean, MONTH, BY_VOTES_THEN_RATING, n)
     return top.select("title", period_label().alias("yearandmonth"), "rank")
 
 

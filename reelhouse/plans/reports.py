@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import canonical_token, period_label
-from reelhouse.operators.ranking import MAX_RELEASE_MONTHS, MAX_RELEASE_YEARS, dense_rank_within, top_dense_ranks
+from reelhouse.operators.ranking import dense_rank_within, top_dense_ranks
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL
 from reelhouse.plans.marts import (
     BY_VOTES_THEN_RATING,
@@ -53,7 +53,7 @@ def most_watched_per_month(clean: DataFrame, n: int = 10) -> DataFrame:
 
 def monthly_leaderboard(clean: DataFrame, n: int = 10) -> DataFrame:
     """Rows ranked 1..n in their release month, newest month first."""
-    top = top_dense_ranks(clean, MONTH, BY_VOTES_THEN_RATING, n, max_groups=MAX_RELEASE_MONTHS)
+    top = top_dense_ranks(clean, MONTH, BY_VOTES_THEN_RATING, n)
     return top.select(
         "year", "month", period_label().alias("yearandmonth"), "rank", "title", "number_of_ratings", "rating"
     ).orderBy(F.desc("year"), F.desc("month"), F.asc("rank"))
@@ -87,8 +87,8 @@ def _weighted_pearson(x: str, y: str, w: str = "__w"):
     syy = F.sum(F.col(w) * F.col(y) * F.col(y))
     sxy = F.sum(F.col(w) * F.col(x) * F.col(y))
     var_x, var_y = n * sxx - sx * sx, n * syy - sy * sy
-    denom = F.sqrt(var_x * var_y)
-    return F.when((var_x > 0) & (var_y > 0), (n * sxy - sx * sy) / denom)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (var_x > 0) & (var_y > 0)
+    return F.when(varies, (n * sxy - sx * sy) / (F.sqrt(var_x) * F.sqrt(var_y)))
 
 
 def vote_rating_correlation(clean: DataFrame) -> DataFrame:
@@ -107,6 +107,9 @@ def vote_rating_correlation(clean: DataFrame) -> DataFrame:
         F.col("rank").cast("double").alias("k"),
         "__w",
     )
+    # sums of squares lose their digits unless the values are centred first
+    means = ranked.agg(*[(F.sum(F.col(c) * F.col("__w")) / F.sum("__w")).alias(c) for c in "vrk"]).first().asDict()
+    ranked = ranked.withColumns({c: F.col(c) - F.lit(mean) for c, mean in means.items() if mean is not None})
     return ranked.agg(
         _weighted_pearson("v", "r").alias("votes_rating"),
         _weighted_pearson("v", "k").alias("votes_rank"),
@@ -136,7 +139,7 @@ def top_titles_by_genre(genres: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_titles_per_year(clean: DataFrame, n: int = 3) -> DataFrame:
-    top = top_dense_ranks(clean, ["year"], BY_VOTES_THEN_RATING, n, max_groups=MAX_RELEASE_YEARS)
+    top = top_dense_ranks(clean, ["year"], BY_VOTES_THEN_RATING, n)
     return top.select("year", "title", "number_of_ratings", "rating", "rank")
 
 

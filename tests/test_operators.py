@@ -74,7 +74,7 @@ def test_dense_rank_within_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "g int, votes int, rating double, title string")
     got = dense_rank_within(df, ["g"], ["votes", "rating"]).select("g", "votes", "rating", "title", "rank")
     assert sorted([tuple(r) for r in got.collect()], key=repr) == _brute_dense_rank(rows, [0], [1, 2])
-    top = top_dense_ranks(df, ["g"], ["votes", "rating"], 2, max_groups=10).select("g", "votes", "rating", "title", "rank")
+    top = top_dense_ranks(df, ["g"], ["votes", "rating"], 2).select("g", "votes", "rating", "title", "rank")
     expected_top = [r for r in _brute_dense_rank(rows, [0], [1, 2]) if r[-1] <= 2]
     assert sorted([tuple(r) for r in top.collect()], key=repr) == expected_top
 
@@ -91,7 +91,7 @@ def test_ranking_plan_has_no_python(spark, tables):
 
     plan = jobs.top_titles(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert plan.count("FileScan") == 1 and "WindowGroupLimit" in plan
 
 
 def test_dense_rank_of_one_hot_group_spans_partitions(spark):
