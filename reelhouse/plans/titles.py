@@ -9,7 +9,7 @@ greatest (feed_day, arrived_at, line_id): a late line of an older feed day never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import period_label, present_or_null, title_key
@@ -17,6 +17,8 @@ from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import OrderKey, dense_rank_within
 from reelhouse.plans.cleaning import PARSED_FEED_SQL, parse_feed
 from reelhouse.session import cut_lineage
+from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions
+from reelhouse.streaming.keyed_tables import BUCKET, merge_into_keyed_table, read_keyed_table
 
 LATEST_ORDER = ("feed_day", "arrived_at", "line_id")
 
@@ -78,16 +80,6 @@ def latest_title_snapshot(raw: DataFrame) -> DataFrame:
     return picked.select(*SNAPSHOT_COLUMNS)
 
 
-def merge_snapshot(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into a snapshot: a row replaces the stored one only if later.
-
-    Both inputs have the snapshot columns; rerunning with the same lines changes nothing.
-    """
-    both = current.select(*SNAPSHOT_COLUMNS).unionByName(updates.select(*SNAPSHOT_COLUMNS))
-    payload = [c for c in SNAPSHOT_COLUMNS if c not in ("title_key", *LATEST_ORDER)]
-    return latest_per_key(both, ["title_key"], LATEST_ORDER, payload=payload).select(*SNAPSHOT_COLUMNS)
-
-
 def title_first_last_seen(raw: DataFrame) -> DataFrame:
     """Per title_key over all lines with a title: first and last feed day, days, lines."""
     titled = raw.select(present_or_null("title").alias("title"), "feed_day").where(F.col("title").isNotNull())
@@ -141,19 +133,25 @@ def hours_regressions(deltas: DataFrame) -> DataFrame:
 TRACKED = ("availability", "rs", "genre", "rating")
 
 
-def _same(a: str, b: str):
-    return F.col(a).eqNullSafe(F.col(b))
+HISTORY_COLUMNS = ("title_key", "version", "valid_from", "valid_to", *TRACKED, "is_current")
 
 
-HISTORY_COLUMNS = ("title_key", "version", "valid_from", "valid_to", *TRACKED, "is_current")
+def history_lines(raw: DataFrame) -> DataFrame:
+    """What the history needs of each clean feed line, in narrow rows."""
+    return with_title_key(clean_lines(raw)).select("title_key", *LATEST_ORDER, *TRACKED)
+
 
+def title_history_versions(raw: DataFrame) -> DataFrame:
+    """Versioned history of each title's tracked attributes, one row per change."""
+    return versions_of_lines(history_lines(raw))
 
-def title_history_versions(raw: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Versioned history of each title's tracked attributes, one row per change.
+
+def versions_of_lines(lines: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """The versions that ``lines`` (as from ``history_lines``) start.
 
     A title's rows are ordered by (feed_day, arrived_at, line_id). So that no task has
-    to sort a whole title, every step works on (title, feed day) chunks plus small
-    per-chunk tables:
+    to sort a whole title, or a whole day of a busy one, every step works on chunks of one
+    title, feed day and hour of arrival, plus small per-chunk tables:
 
     * within a chunk a window compares each row with its predecessor; the first row of
       a chunk is compared with the last row of the title's previous chunk;
@@ -161,61 +159,55 @@ def title_history_versions(raw: DataFrame, prior: DataFrame | None = None) -> Da
       position inside the chunk, and a version ends where the next one starts.
 
     Copies of a line are identical and adjacent in that order, so they never start a
-    version and need no de-duplication shuffle. ``prior``
-    (title_key, version and tracked values of each title's current stored version) lets
-    the history continue from a stored table: the first new line is compared with it and
-    numbering goes on from its version.
+    version and need no de-duplication shuffle. ``prior`` (title_key, version and tracked
+    values of the version each title had before these lines) lets the history continue: the
+    first line is compared with it and numbering goes on from its version.
     """
-    # every step below is clustered by (title, feed day) and reads these narrow rows
-    # several times: shuffle them once and keep them in the shared checkpoint folder, so
-    # the feed is scanned, parsed and keyed once and the partitioning is reused
+    by_chunk = ("title_key", "feed_day", "hour")
+    # every step below is clustered by chunk and reads these narrow rows several times:
+    # shuffle them once and keep them in the shared checkpoint folder, so the feed is
+    # scanned, parsed and keyed once and the partitioning is reused
     keyed = cut_lineage(
-        with_title_key(clean_lines(raw))
-        .select("title_key", *LATEST_ORDER, *TRACKED)
-        .repartition("title_key", "feed_day")
+        lines.withColumn("hour", F.substring(F.col("arrived_at").cast("string"), 1, 13)).repartition(*by_chunk)
     )
     tracked = F.struct(*TRACKED)
-    chunk = Window.partitionBy("title_key", "feed_day").orderBy("arrived_at", "line_id")
-    days = Window.partitionBy("title_key").orderBy("feed_day")
+    chunk = Window.partitionBy(*by_chunk).orderBy("arrived_at", "line_id")
+    chunks = Window.partitionBy("title_key").orderBy("feed_day", "hour")
 
-    last_of_chunk = keyed.groupBy("title_key", "feed_day").agg(
+    last_of_chunk = keyed.groupBy(*by_chunk).agg(
         F.max(F.struct("arrived_at", "line_id", tracked.alias("t"))).alias("__last")
     )
-    previous_chunk = last_of_chunk.select(
-        "title_key", "feed_day", F.lag("__last.t").over(days).alias("__chunk_prev")
-    )
+    previous_chunk = last_of_chunk.select(*by_chunk, F.lag("__last.t").over(chunks).alias("__chunk_prev"))
     base = F.lit(0).cast("bigint")
     if prior is not None:
-        stored = prior.select("title_key", F.col("version").cast("bigint").alias("__base"), F.struct(*TRACKED).alias("__stored"))
+        stored = prior.select("title_key", F.col("version").cast("bigint").alias("__base"), tracked.alias("__stored"))
         previous_chunk = previous_chunk.join(stored, "title_key", "left").select(
-            "title_key", "feed_day", F.coalesce("__chunk_prev", "__stored").alias("__chunk_prev"), "__base"
+            *by_chunk, F.coalesce("__chunk_prev", "__stored").alias("__chunk_prev"), "__base"
         )
-        base = F.coalesce(F.col("__base"), F.lit(0).cast("bigint"))
-    marked = keyed.withColumn("__prev", F.lag(tracked).over(chunk)).withColumn(
-        "__pos", F.row_number().over(chunk)
-    )
+        base = F.coalesce(F.col("__base"), base)
+    marked = keyed.withColumn("__prev", F.lag(tracked).over(chunk)).withColumn("__pos", F.row_number().over(chunk))
     before = F.when(F.col("__pos") == 1, F.col("__chunk_prev")).otherwise(F.col("__prev"))
     starts = (
-        marked.join(previous_chunk, ["title_key", "feed_day"])
+        marked.join(previous_chunk, list(by_chunk))
         .where(before.isNull() | ~before.eqNullSafe(tracked))
-        .select("title_key", *LATEST_ORDER, *TRACKED, base.alias("__base"))
+        .select("title_key", "hour", *LATEST_ORDER, *TRACKED, base.alias("__base"))
     )
 
     numbered = starts.withColumn("__local", F.row_number().over(chunk)).withColumn(
-        "__in_chunk", F.count(F.lit(1)).over(Window.partitionBy("title_key", "feed_day"))
+        "__in_chunk", F.count(F.lit(1)).over(Window.partitionBy(*by_chunk))
     )
     per_chunk = (
-        starts.groupBy("title_key", "feed_day")
+        starts.groupBy(*by_chunk)
         .agg(F.count(F.lit(1)).alias("__n"))
         .withColumn(
             "__offset",
-            F.coalesce(F.sum("__n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")),
+            F.coalesce(F.sum("__n").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("bigint")),
         )
-        .withColumn("__next_day", F.lead("feed_day").over(days))
+        .withColumn("__next_day", F.lead("feed_day").over(chunks))
         .drop("__n")
     )
     last_in_chunk = F.col("__local") == F.col("__in_chunk")
-    return numbered.join(per_chunk, ["title_key", "feed_day"]).select(
+    return numbered.join(per_chunk, list(by_chunk)).select(
         "title_key",
         (F.col("__base") + F.col("__offset") + F.col("__local")).cast("int").alias("version"),
         F.col("feed_day").alias("valid_from"),
@@ -225,49 +217,51 @@ def title_history_versions(raw: DataFrame, prior: DataFrame | None = None) -> Da
     )
 
 
-def merge_history(spark, new_lines: DataFrame, history_root: str) -> None:
-    """Merge a later feed day's lines into a stored history table.
+def merge_history(spark: SparkSession, new_lines: DataFrame, history_root: str) -> None:
+    """Merge feed lines into the stored history at ``history_root``, in any order, also repeatedly.
 
-    Titles in ``new_lines`` continue from their stored current version: new versions
-    are numbered on from it, and a stored current version is closed (``valid_to`` set,
-    ``is_current`` false) when a new version starts. Lines must belong to feed days after
-    those already merged, i.e. feed days are merged in order. Only the key buckets the
-    new lines touch are read and rewritten.
+    The table always equals ``title_history_versions`` over all lines merged so far. A late line
+    can fall between two lines of one stored version, so the narrow lines are kept too, by feed
+    day, in a folder beside the table. A merge reads them from its own first feed day on and
+    rebuilds only the versions that its titles start since then. A merge that stopped halfway is
+    repaired by merging the same lines again.
     """
-    from reelhouse.streaming.keyed_tables import BUCKET, merge_into_keyed_table, read_keyed_table
-
+    lines = cut_lineage(history_lines(new_lines).distinct())
+    days = [r[0] for r in lines.select("feed_day").distinct().collect()]
+    if not days:
+        return
+    lines_root = f"{history_root.rstrip('/')}_lines"
+    finish_replacement(spark, lines_root, ["feed_day"])
+    known = read_partitions(spark, lines_root)
+    of_days = lines if known is None else known.where(F.col("feed_day").isin(days)).unionByName(lines).distinct()
+    replace_partitions(of_days.hint("rebalance", "feed_day"), lines_root, ["feed_day"])
+
+    finish_replacement(spark, history_root, [BUCKET])
+    titles = lines.select("title_key").distinct()
+    since = spark.read.parquet(lines_root).where(F.col("feed_day") >= min(days)).join(titles, "title_key", "left_semi")
     stored = read_keyed_table(spark, history_root)
-    prior = None
-    if stored is not None:
-        prior = stored.where("is_current").select("title_key", "version", *TRACKED)
-    fresh = title_history_versions(new_lines, prior=prior)
-    updates = fresh
-    if prior is not None:
-        first_new = fresh.groupBy("title_key").agg(F.min("valid_from").alias("__first"))
-        closed = (
-            stored.where("is_current")
-            .drop(BUCKET)
-            .join(first_new, "title_key")
-            .select(
-                "title_key",
-                "version",
-                "valid_from",
-                F.col("__first").alias("valid_to"),
-                *TRACKED,
-                F.lit(False).alias("is_current"),
-            )
+    if stored is None:
+        versions = versions_of_lines(since)
+    else:
+        earlier = stored.where(F.col("valid_from") < min(days)).join(titles, "title_key", "left_semi")
+        prior = latest_per_key(earlier.select("title_key", "version", *TRACKED), ["title_key"], ["version"])
+        fresh = cut_lineage(versions_of_lines(since, prior))
+        ends = prior.select("title_key", F.col("version").alias("__last")).join(
+            fresh.groupBy("title_key").agg(F.min("valid_from").alias("__end")), "title_key", "left"
+        )
+        is_last = F.col("version") == F.col("__last")
+        kept = earlier.join(ends, "title_key").withColumns(
+            {
+                "valid_to": F.when(is_last, F.col("__end")).otherwise(F.col("valid_to")),
+                "is_current": is_last & F.col("__end").isNull(),
+            }
         )
-        updates = fresh.unionByName(closed)
+        versions = fresh.unionByName(kept.select(*HISTORY_COLUMNS))
 
-    def keep_closed(rows: DataFrame) -> DataFrame:
-        # a stored open version and its closed update share (title_key, version); the
-        # closed one wins, since versions are only ever closed
-        payload = [c for c in HISTORY_COLUMNS if c not in ("title_key", "version")]
-        ranked = rows.withColumn("__closed", ~F.col("is_current"))
-        picked = ranked.groupBy("title_key", "version").agg(F.max(F.struct("__closed", *payload)).alias("__r"))
-        return picked.select("title_key", "version", *[F.col(f"__r.{c}").alias(c) for c in payload])
+    def replace_titles(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(titles, "title_key", "left_anti").unionByName(new)
 
-    merge_into_keyed_table(spark, updates.select(*HISTORY_COLUMNS), history_root, ["title_key"], keep_closed)
+    merge_into_keyed_table(spark, versions.select(*HISTORY_COLUMNS), history_root, ["title_key"], replace_titles)
 
 
 def merge_snapshot_table(spark, new_lines: DataFrame, table_root: str) -> None:
@@ -279,12 +273,7 @@ def merge_snapshot_table(spark, new_lines: DataFrame, table_root: str) -> None:
 
 def replace_ranked_months(ranked: DataFrame, table_root: str) -> None:
     """Replace the release-month partitions of a ranked table that ``ranked`` holds."""
-    (
-        ranked.write.partitionBy("year", "month")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(table_root)
-    )
+    replace_partitions(ranked.hint("rebalance", "year", "month"), table_root, ["year", "month"])
 
 
 SERIES_SUFFIX = r"^(.*): (season \d+|limited series)$"

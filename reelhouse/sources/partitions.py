@@ -1,0 +1,82 @@
+"""Replace single partitions of a Parquet table so that a stopped write loses nothing.
+
+New partitions are first written whole to a folder of their own beside the table and then copied
+over the old ones. Spark drops an old partition before it moves the new one in, so a job that
+stops while it copies leaves gaps; the next write to the table starts by copying once more.
+Every writer of such a table therefore goes through this module.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMPLETE, APPLIED = "_COMPLETE", "_APPLIED"
+
+
+def _path(spark: SparkSession, *parts: str):
+    """The joined path and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path("/".join(parts))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    path, files = _path(spark, folder, name)
+    files.create(path).close()
+
+
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the visible folders in ``root``; none if it doesn't exist."""
+    path, files = _path(spark, root)
+    if not files.exists(path):
+        return []
+    names = [found.getPath().getName() for found in files.listStatus(path) if found.isDirectory()]
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def read_partitions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The partitioned table at ``root``, or None while it has no partition."""
+    return spark.read.parquet(root) if folder_names(spark, root) else None
+
+
+def _copy_over(spark: SparkSession, staged: str, root: str, partition_by: Sequence[str]) -> None:
+    rows = read_partitions(spark, staged)
+    if rows is None:
+        return
+    # a staged file may be read by several tasks: bring its rows together for one file again
+    by_file = rows.select("*", F.col("_metadata.file_path").alias("_file")).repartition("_file").drop("_file")
+    (
+        by_file.write.partitionBy(*partition_by)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(root)
+    )
+
+
+def _staging(root: str) -> str:
+    return f"{root.rstrip('/')}_staged"
+
+
+def finish_replacement(spark: SparkSession, root: str, partition_by: Sequence[str]) -> None:
+    """Complete a replacement that an earlier job began and didn't finish."""
+    for name in folder_names(spark, _staging(root)):
+        staged = f"{_staging(root)}/{name}"
+        done, files = _path(spark, staged, APPLIED)
+        if files.exists(_path(spark, staged, COMPLETE)[0]) and not files.exists(done):
+            _copy_over(spark, staged, root, partition_by)
+            _mark(spark, staged, APPLIED)
+
+
+def replace_partitions(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; it may be read from the same table."""
+    spark = df.sparkSession
+    finish_replacement(spark, root, partition_by)
+    staged = f"{_staging(root)}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(staged)
+    _mark(spark, staged, COMPLETE)
+    _copy_over(spark, staged, root, partition_by)
+    path, files = _path(spark, staged)
+    files.delete(path, True)

@@ -29,6 +29,7 @@ from reelhouse.plans.marts import top_titles
 from reelhouse.plans.titles import LATEST_ORDER, SNAPSHOT_COLUMNS
 from reelhouse.schemas import CLEAN_COLUMNS, feed_csv_schema
 from reelhouse.sources.feed import CSV_READ_OPTIONS
+from reelhouse.sources.partitions import replace_partitions
 from reelhouse.streaming.keyed_tables import merge_into_keyed_table
 
 
@@ -83,10 +84,10 @@ def _merge_totals(table_root: str, keys: list[str]):
     """foreachBatch sink: updated aggregate rows replace the stored rows of their keys."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        def newest_wins(rows: DataFrame) -> DataFrame:
+        def newest_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
             # updated totals only grow, so the larger row is the newer one
-            payload = [c for c in rows.columns if c not in keys]
-            return latest_per_key(rows, keys, [payload[0]], payload=payload[1:])
+            payload = [c for c in new.columns if c not in keys]
+            return latest_per_key(stored.unionByName(new), keys, [payload[0]], payload=payload[1:])
 
         merge_into_keyed_table(batch.sparkSession, batch, table_root, keys, newest_wins)
 
@@ -145,9 +146,10 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return latest_title_snapshot(lines)
 
 
-def _later_wins(rows: DataFrame) -> DataFrame:
+def _later_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
     payload = [c for c in SNAPSHOT_COLUMNS if c not in ("title_key", *LATEST_ORDER)]
-    return latest_per_key(rows, ["title_key"], LATEST_ORDER, payload=payload).select(*SNAPSHOT_COLUMNS)
+    both = stored.unionByName(new)
+    return latest_per_key(both, ["title_key"], LATEST_ORDER, payload=payload).select(*SNAPSHOT_COLUMNS)
 
 
 def merge_latest_titles(spark: SparkSession, lines: DataFrame, table_root: str) -> None:
@@ -178,27 +180,16 @@ def streaming_top_titles(
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         clean = parse_feed(batch).where("clean").select(*CLEAN_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        clean = clean.cache()
-        touched = clean.select("year", "month").distinct().collect()
-        if not touched:
-            clean.unpersist()
-            return
-        (
-            clean.write.partitionBy("year", "month", "batch_id")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(store_root)
-        )
+        clean = clean.persist()
+        month = F.col("year") * 12 + F.col("month")
+        touched = [r[0] for r in clean.select(month).distinct().collect()]
+        if touched:
+            replace_partitions(clean.hint("rebalance", "year", "month"), store_root, ["year", "month", "batch_id"])
+            # literal months: the scan skips the folders of all others
+            stored = spark.read.parquet(store_root).where(month.isin(touched)).drop("batch_id")
+            top = top_titles(stored).hint("rebalance", "yearandmonth")
+            replace_partitions(top, table_root, ["yearandmonth"])
         clean.unpersist()
-        months = spark.createDataFrame([(r["year"], r["month"]) for r in touched], "year int, month int")
-        stored = spark.read.parquet(store_root).join(F.broadcast(months), ["year", "month"], "left_semi")
-        top = top_titles(stored.drop("batch_id"))
-        (
-            top.write.partitionBy("yearandmonth")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(table_root)
-        )
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)

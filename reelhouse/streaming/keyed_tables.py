@@ -1,20 +1,18 @@
 """Keyed Parquet tables updated in place by micro-batches.
 
-A keyed table is partitioned by a hash bucket of its key. Merging a batch reads only the
-buckets the batch touches, resolves old and new rows per key, checkpoints the merged
-rows and overwrites just those buckets (dynamic partition overwrite). Resolution is a
-function of the rows alone, so replaying a batch after a failure gives the same table.
+A keyed table is partitioned by a hash bucket of its key. Merging a batch reads and replaces only
+the buckets it touches, and a merge that stops halfway is completed by the next one. Resolution
+is a function of the rows alone, so replaying a batch after a failure gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import cut_lineage
+from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -25,10 +23,9 @@ def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def read_keyed_table(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    """The rows of a keyed table without their bucket, or None before the first merge."""
+    found = read_partitions(spark, root)
+    return None if found is None else found.drop(BUCKET)
 
 
 def merge_into_keyed_table(
@@ -36,32 +33,24 @@ def merge_into_keyed_table(
     updates: DataFrame,
     root: str,
     keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge ``updates`` into the table at ``root``; ``resolve`` reduces rows to one per key.
+    """Merge ``updates`` into the table at ``root``.
 
-    ``resolve`` receives stored and new rows together (same columns, no bucket column)
-    and must return the surviving rows with the same columns.
+    ``resolve`` receives the stored rows of the touched buckets and the new rows, in the same
+    columns, and returns all rows that stay. ``buckets`` is fixed for the life of a table.
     """
-    cols = [c for c in updates.columns if c != BUCKET]
-    incoming = updates.select(*cols).withColumn(BUCKET, bucket_of(keys, buckets))
+    finish_replacement(spark, root, [BUCKET])
+    cols = updates.columns
+    incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = read_keyed_table(spark, root)
-    both = incoming
-    if current is not None:
-        stored = current.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-        both = stored.unionByName(incoming)
-    merged = resolve(both.drop(BUCKET)).select(*cols).withColumn(BUCKET, bucket_of(keys, buckets))
-    merged = cut_lineage(merged)
-    (
-        merged.write.partitionBy(BUCKET)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(root)
-    )
+    if touched:
+        table = read_partitions(spark, root)
+        stored = incoming.limit(0) if table is None else table.where(F.col(BUCKET).isin(touched))
+        merged = resolve(stored.select(*cols), incoming.select(*cols)).withColumn(BUCKET, bucket_of(keys, buckets))
+        replace_partitions(merged.hint("rebalance", BUCKET), root, [BUCKET])
+    incoming.unpersist()
 
 
 def read_table_rows(spark: SparkSession, root: str) -> DataFrame:

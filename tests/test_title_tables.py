@@ -24,6 +24,21 @@ def test_history_merged_by_feed_day_equals_full_history(spark, tables, scratch):
     assert _bag(got) == _bag(jobs.title_history_versions(spark, tables))
 
 
+def test_history_accepts_late_lines_and_repeated_merges(spark, tables, scratch):
+    feed = jobs.title_feed(spark, tables)
+    root = os.path.join(scratch, "history")
+    arrivals = feed.selectExpr("percentile_approx(cast(arrived_at as timestamp), array(0.2, 0.4, 0.6, 0.8))").first()[0]
+    edges = [None, *arrivals, None]
+    batches = [
+        feed.where((F.lit(lo is None) | (F.col("arrived_at") >= F.lit(lo))) & (F.lit(hi is None) | (F.col("arrived_at") < F.lit(hi))))
+        for lo, hi in zip(edges, edges[1:])
+    ]
+    for step in (0, 1, 4, 2, 2, 3, 2):
+        titles.merge_history(spark, batches[step], root)
+    got = read_table_rows(spark, root).select(*titles.HISTORY_COLUMNS)
+    assert _bag(got) == _bag(jobs.title_history_versions(spark, tables))
+
+
 def test_snapshot_merge_in_any_order_and_rerun(spark, tables, scratch):
     feed = jobs.title_feed(spark, tables)
     root = os.path.join(scratch, "snapshot")
