@@ -109,21 +109,24 @@ def audit_observation(parsed: DataFrame, name: str = "cleaning") -> tuple[DataFr
 QUARANTINE_REASONS = ("bad_release_date", "bad_number_of_ratings", "bad_rating")
 
 
-def feed_line_quarantine(raw: DataFrame) -> DataFrame:
-    """Lines that cleaning rejects, with raw values and every reason, in fixed order."""
-    keep = ("line_id", "feed_file", "line_no")
+def reject_reasons() -> F.Column:
+    """Why cleaning rejects a line, in the order date, votes, rating; empty for a clean line."""
     cols = parsed_columns()
-    reasons = F.filter(
-        F.array(
-            F.when(cols["rs"].isNull(), F.lit(QUARANTINE_REASONS[0])),
-            F.when(cols["number_of_ratings"].isNull(), F.lit(QUARANTINE_REASONS[1])),
-            F.when(cols["rating"].isNull(), F.lit(QUARANTINE_REASONS[2])),
-        ),
+    required = (cols["rs"], cols["number_of_ratings"], cols["rating"])
+    return F.filter(
+        F.array(*[F.when(c.isNull(), F.lit(reason)) for c, reason in zip(required, QUARANTINE_REASONS)]),
         lambda r: r.isNotNull(),
     )
+
+
+def feed_line_quarantine(raw: DataFrame) -> DataFrame:
+    """Lines that cleaning rejects, with raw values and every reason, in fixed order."""
     return (
         to_clean_names(raw)
-        .select(*keep, "release_date", "number_of_ratings", "rating", reasons.alias("reasons"))
+        .select(
+            "line_id", "feed_file", "line_no", "release_date", "number_of_ratings", "rating",
+            reject_reasons().alias("reasons"),
+        )
         .where(F.size("reasons") > 0)
     )
 
@@ -145,7 +148,7 @@ def clean_output_report(clean: DataFrame) -> DataFrame:
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.lit(CLEAN_TYPES[c]).alias("data_type"),
+            F.lit(actual.get(c)).alias("data_type"),
             F.col(c).alias("null_count"),
             F.lit(c in REQUIRED_CLEAN_COLUMNS).alias("required"),
             (
@@ -160,7 +163,7 @@ def clean_output_report(clean: DataFrame) -> DataFrame:
 
 def check_clean_output(clean: DataFrame) -> DataFrame:
     """Run the output check and raise when a column fails or the table is empty."""
-    report = clean_output_report(clean).cache()
+    report = clean_output_report(clean).persist()
     failed = [r["column_name"] for r in report.where(~F.col("passed")).select("column_name").collect()]
     if failed:
         raise CleanOutputCheckError(f"clean output failed checks on columns: {failed}")

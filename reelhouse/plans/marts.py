@@ -82,6 +82,7 @@ def publish_marts(
 ) -> DataFrame:
     """Read the whole lake, write the three marts in ``mode`` and report their row counts.
 
+    ``target`` is a folder or the name of a schema (see ``write_table``).
     With ``ranked_by_month`` the ranked table is laid out in year/month folders, so that
     re-ranking the months a new feed day touches can replace just those folders.
 
@@ -95,7 +96,7 @@ def publish_marts(
         layout = ("year", "month") if ranked_by_month and name == "ranked_titles" else ()
         write_table(plan, target, name, mode=mode, fmt=fmt, options=options, partition_by=layout)
     counts = [
-        read_written_table(spark, target, name, fmt=fmt).select(
+        read_written_table(spark, target, name, fmt=fmt, options=options).select(
             F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows")
         )
         for name in MART_NAMES

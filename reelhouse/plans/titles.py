@@ -17,7 +17,7 @@ from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import OrderKey, dense_rank_within
 from reelhouse.plans.cleaning import PARSED_FEED_SQL, parse_feed
 from reelhouse.session import cut_lineage
-from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions
+from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions, write_tasks
 from reelhouse.streaming.keyed_tables import BUCKET, merge_into_keyed_table, read_keyed_table
 
 LATEST_ORDER = ("feed_day", "arrived_at", "line_id")
@@ -133,6 +133,7 @@ def hours_regressions(deltas: DataFrame) -> DataFrame:
 TRACKED = ("availability", "rs", "genre", "rating")
 
 
+LINE_FILES_PER_DAY = 32
 HISTORY_COLUMNS = ("title_key", "version", "valid_from", "valid_to", *TRACKED, "is_current")
 
 
@@ -234,7 +235,8 @@ def merge_history(spark: SparkSession, new_lines: DataFrame, history_root: str)
     finish_replacement(spark, lines_root, ["feed_day"])
     known = read_partitions(spark, lines_root)
     of_days = lines if known is None else known.where(F.col("feed_day").isin(days)).unionByName(lines).distinct()
-    replace_partitions(of_days.hint("rebalance", "feed_day"), lines_root, ["feed_day"])
+    parts = F.pmod(F.xxhash64("line_id"), F.lit(LINE_FILES_PER_DAY))
+    replace_partitions(of_days.repartition(write_tasks(spark), "feed_day", parts), lines_root, ["feed_day"])
 
     finish_replacement(spark, history_root, [BUCKET])
     titles = lines.select("title_key").distinct()

@@ -103,7 +103,6 @@ GENRE_COLUMNS = (
     "yearandmonth",
 )
 
-TOP_COLUMNS = ("title", "yearandmonth", "rank")
 
 
 def feed_csv_schema() -> StructType:

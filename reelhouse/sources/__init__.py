@@ -1,16 +1,17 @@
 """Sources and sinks: table folders, feed CSVs, the partitioned lake and warehouse tables."""
 
 from reelhouse.sources.catalog import read_table
-from reelhouse.sources.feed import read_feed_csv, FeedHeaderError
-from reelhouse.sources.lake import write_lake, read_lake, read_lake_month
+from reelhouse.sources.feed import read_feed_csv
+from reelhouse.sources.lake import compact_lake, read_lake, read_lake_month, replace_feed_day, write_lake
 from reelhouse.sources.tables import write_table, read_written_table
 from reelhouse.sources.csv_files import write_csv, read_csv_typed, read_csv_inferred
 
 __all__ = [
     "read_table",
     "read_feed_csv",
-    "FeedHeaderError",
     "write_lake",
+    "replace_feed_day",
+    "compact_lake",
     "read_lake",
     "read_lake_month",
     "write_table",

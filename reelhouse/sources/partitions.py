@@ -42,14 +42,24 @@ def read_partitions(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(root) if folder_names(spark, root) else None
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """How many tasks write a table of many small partitions side by side.
+
+    Given a number, Spark keeps it; left to itself it would join small partitions into one task
+    that creates every file in turn.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _copy_over(spark: SparkSession, staged: str, root: str, partition_by: Sequence[str]) -> None:
     rows = read_partitions(spark, staged)
     if rows is None:
         return
     # a staged file may be read by several tasks: bring its rows together for one file again
-    by_file = rows.select("*", F.col("_metadata.file_path").alias("_file")).repartition("_file").drop("_file")
+    by_file = rows.select("*", F.col("_metadata.file_path").alias("_file"))
     (
-        by_file.write.partitionBy(*partition_by)
+        by_file.repartition(write_tasks(spark), "_file").drop("_file")
+        .write.partitionBy(*partition_by)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(root)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions
+from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions, write_tasks
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -49,7 +49,7 @@ def merge_into_keyed_table(
         table = read_partitions(spark, root)
         stored = incoming.limit(0) if table is None else table.where(F.col(BUCKET).isin(touched))
         merged = resolve(stored.select(*cols), incoming.select(*cols)).withColumn(BUCKET, bucket_of(keys, buckets))
-        replace_partitions(merged.hint("rebalance", BUCKET), root, [BUCKET])
+        replace_partitions(merged.repartition(write_tasks(spark), BUCKET), root, [BUCKET])
     incoming.unpersist()
 
 
