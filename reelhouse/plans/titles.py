@@ -18,7 +18,7 @@ from reelhouse.operators.ranking import OrderKey, dense_rank_within
 from reelhouse.plans.cleaning import PARSED_FEED_SQL, parse_feed
 from reelhouse.session import cut_lineage
 from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions, write_tasks
-from reelhouse.streaming.keyed_tables import BUCKET, merge_into_keyed_table, read_keyed_table
+from reelhouse.streaming.keyed_tables import BUCKET, DEFAULT_BUCKETS, merge_into_keyed_table, read_keyed_table
 
 LATEST_ORDER = ("feed_day", "arrived_at", "line_id")
 
@@ -133,7 +133,7 @@ def hours_regressions(deltas: DataFrame) -> DataFrame:
 TRACKED = ("availability", "rs", "genre", "rating")
 
 
-LINE_FILES_PER_DAY = 32
+LINE_FILES_PER_DAY = 8
 HISTORY_COLUMNS = ("title_key", "version", "valid_from", "valid_to", *TRACKED, "is_current")
 
 
@@ -218,14 +218,16 @@ def versions_of_lines(lines: DataFrame, prior: DataFrame | None = None) -> DataF
     )
 
 
-def merge_history(spark: SparkSession, new_lines: DataFrame, history_root: str) -> None:
+def merge_history(
+    spark: SparkSession, new_lines: DataFrame, history_root: str, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Merge feed lines into the stored history at ``history_root``, in any order, also repeatedly.
 
     The table always equals ``title_history_versions`` over all lines merged so far. A late line
     can fall between two lines of one stored version, so the narrow lines are kept too, by feed
     day, in a folder beside the table. A merge reads them from its own first feed day on and
     rebuilds only the versions that its titles start since then. A merge that stopped halfway is
-    repaired by merging the same lines again.
+    repaired by merging the same lines again. ``buckets`` is fixed for the life of the table.
     """
     lines = cut_lineage(history_lines(new_lines).distinct())
     days = [r[0] for r in lines.select("feed_day").distinct().collect()]
@@ -263,7 +265,7 @@ def merge_history(spark: SparkSession, new_lines: DataFrame, history_root: str)
     def replace_titles(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.join(titles, "title_key", "left_anti").unionByName(new)
 
-    merge_into_keyed_table(spark, versions.select(*HISTORY_COLUMNS), history_root, ["title_key"], replace_titles)
+    merge_into_keyed_table(spark, versions.select(*HISTORY_COLUMNS), history_root, ["title_key"], replace_titles, buckets)
 
 
 def merge_snapshot_table(spark, new_lines: DataFrame, table_root: str) -> None:

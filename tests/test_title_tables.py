@@ -1,8 +1,10 @@
 """Stored title tables: merges in feed-day order equal the one-shot results."""
 
 import os
+import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import jobs, titles
@@ -34,7 +36,7 @@ def test_history_accepts_late_lines_and_repeated_merges(spark, tables, scratch):
         for lo, hi in zip(edges, edges[1:])
     ]
     for step in (0, 1, 4, 2, 2, 3, 2):
-        titles.merge_history(spark, batches[step], root)
+        titles.merge_history(spark, batches[step], root, buckets=4)
     got = read_table_rows(spark, root).select(*titles.HISTORY_COLUMNS)
     assert _bag(got) == _bag(jobs.title_history_versions(spark, tables))
 
@@ -87,3 +89,59 @@ def test_publish_by_month_then_replace_touched_months(spark, tables, scratch):
     titles.replace_ranked_months(jobs.rerank_changed_months(spark, tables), ranked_root)
     cols = ["title", "year", "month", "yearandmonth", "rank", "number_of_ratings", "rating"]
     assert _bag(spark.read.parquet(ranked_root).select(*cols)) == _bag(jobs.ranked_titles(spark, tables).select(*cols))
+
+
+def test_a_replacement_that_stopped_halfway_is_finished(spark, scratch):
+    from reelhouse.sources import partitions
+
+    root = os.path.join(scratch, "table")
+    partitions.replace_partitions(spark.range(6).selectExpr("id", "id % 3 AS part"), root, ["part"])
+    # the state a stopped job leaves: new rows staged and complete, one old partition gone
+    staged = os.path.join(root + "_staged", "stopped")
+    spark.range(10, 12).selectExpr("id", "id % 3 AS part").write.partitionBy("part").parquet(staged)
+    partitions._mark(spark, staged, partitions.COMPLETE)
+    shutil.rmtree(os.path.join(root, "part=1"))
+    partitions.replace_partitions(spark.range(20, 21).selectExpr("id", "0 AS part"), root, ["part"])
+    assert sorted(tuple(r) for r in spark.read.parquet(root).select("part", "id").collect()) == [(0, 20), (1, 10), (2, 11)]
+
+
+def test_compaction_keeps_rows_and_then_rests(spark, scratch):
+    from reelhouse.sources.lake import compact_lake, read_lake
+
+    root = os.path.join(scratch, "lake")
+    for load in range(3):
+        rows = spark.range(4).selectExpr("id", f"{load} AS load", "2023 AS year", "cast(id % 2 AS int) + 1 AS month")
+        rows.write.partitionBy("year", "month").mode("append").parquet(root)
+    before = _bag(read_lake(spark, root))
+    assert {r["files_after"] for r in compact_lake(spark, root).collect()} == {1}
+    files = set(read_lake(spark, root).inputFiles())
+    compact_lake(spark, root)
+    assert set(read_lake(spark, root).inputFiles()) == files and len(files) == 2
+    assert _bag(read_lake(spark, root)) == before
+
+
+def test_marts_are_published_into_a_schema(spark, small_tables, scratch):
+    from reelhouse.plans import marts
+    from reelhouse.sources.lake import write_lake
+
+    lake = os.path.join(scratch, "lake")
+    write_lake(jobs.clean_titles(spark, small_tables).where("year = 2023"), lake)
+    spark.sql(f"CREATE SCHEMA published LOCATION '{scratch}/published'")
+    marts.publish_marts(spark, lake, "published")
+    marts.publish_marts(spark, lake, "published")
+    want = _bag(marts.top_titles(spark.read.parquet(lake)))
+    assert _bag(spark.table("published.top_titles")) == want
+    marts.publish_marts(spark, lake, "published", mode="append")
+    assert _bag(spark.table("published.top_titles")) == want + want
+
+
+def test_a_file_with_another_header_stops_the_load(spark, scratch):
+    from reelhouse.plans.ingest import load_feed_day
+    from reelhouse.schemas import FEED_HEADER
+
+    renamed = ["Votes" if h == FEED_HEADER[4] else h for h in FEED_HEADER]
+    with open(os.path.join(scratch, "day.csv"), "w") as out:
+        out.write(",".join(renamed) + "\n" + ",".join("1" for _ in renamed) + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        load_feed_day(spark, scratch, os.path.join(scratch, "lake"), "2024-01-01")
+    assert not os.path.exists(os.path.join(scratch, "lake"))
