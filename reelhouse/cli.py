@@ -2,6 +2,8 @@
 
     spark-submit --py-files reelhouse.zip reelhouse/cli.py ingest --feed /landing/2024-06-28 --lake /lake/titles
     spark-submit --py-files reelhouse.zip reelhouse/cli.py publish --lake /lake/titles --target /warehouse
+    spark-submit --py-files reelhouse.zip reelhouse/cli.py refresh --landing /landing --day 2024-06-28 \
+        --lake /lake/by-day --schema analytics
     spark-submit --py-files reelhouse.zip reelhouse/cli.py stream-ingest --landing /landing \
         --lake /lake/stream --checkpoint /ckpt/ingest
     spark-submit --py-files reelhouse.zip reelhouse/cli.py impute --source /passengers.csv --target /out
@@ -15,6 +17,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +41,16 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--option", action="append", default=[], help="writer option key=value")
     pub.add_argument("--ranked-by-month", action="store_true", help="lay out ranked_titles in year/month folders")
 
+    day = sub.add_parser("refresh", help="load feed days into the lake and publish the three tables of a schema")
+    day.add_argument("--landing", required=True, help="folder holding feed_day=<day> folders of feed CSVs")
+    day.add_argument("--day", required=True, action="append", type=date.fromisoformat, help="repeat for several days")
+    day.add_argument("--lake", required=True, help="root of a lake that is loaded by feed day")
+    day.add_argument("--schema", required=True)
+    day.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
+
+    com = sub.add_parser("compact", help="merge the small files of each release month of the lake")
+    com.add_argument("--lake", required=True)
+
     st = sub.add_parser("stream-ingest", help="ingest newly landed feed files once, then stop")
     st.add_argument("--landing", required=True)
     st.add_argument("--lake", required=True, help="lake root of the streaming sink (not the batch lake)")
@@ -75,6 +88,15 @@ def main(argv: list[str] | None = None) -> int:
             ranked_by_month=args.ranked_by_month,
         )
         print(json.dumps({r["mart"]: r["rows"] for r in counts.collect()}))
+    elif args.command == "refresh":
+        from reelhouse.plans.ingest import refresh_catalogue
+
+        for day, report in refresh_catalogue(spark, args.landing, args.day, args.lake, args.schema, args.mode).items():
+            print(json.dumps({"feed_day": str(day), "rows_in": report.rows_in, "rows_kept": report.rows_kept}))
+    elif args.command == "compact":
+        from reelhouse.sources.lake import compact_lake
+
+        compact_lake(spark, args.lake).show()
     elif args.command == "stream-ingest":
         from reelhouse.streaming.jobs import incremental_feed_ingest
 
