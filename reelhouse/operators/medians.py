@@ -46,18 +46,20 @@ def order_statistic(
     by: Sequence[str] = (),
     out: str | None = None,
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group of ``by``: the present value at zero-based index ``index_of(n)``.
 
     Null and NaN are not present. Returns ``by``, the value (as ``out``) and
     ``present`` (n). Groups without present values give no row. ``by`` columns must
-    not be null.
+    not be null. With ``weight``, a row stands for that many equal ones.
     """
     by = list(by)
     out = out or value
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(_present(df, value)).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    times = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(_present(df, value)).groupBy(*by, value).agg(times.alias("__cnt"))
     ranged = counts.repartitionByRange(n, *by, value).withColumn("__part", F.spark_partition_id())
     ranged = cut_lineage(ranged)
 
@@ -87,10 +89,10 @@ def order_statistic(
 
 
 def upper_median(
-    df: DataFrame, value: str, by: Sequence[str] = (), out: str | None = None
+    df: DataFrame, value: str, by: Sequence[str] = (), out: str | None = None, weight: str | None = None
 ) -> DataFrame:
     """Exact upper median of ``value`` per group of ``by`` (see :func:`order_statistic`)."""
-    return order_statistic(df, value, upper_median_index, by=by, out=out)
+    return order_statistic(df, value, upper_median_index, by=by, out=out, weight=weight)
 
 
 def upper_medians_of_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 and exact medians of hours viewed.
 
 Approximate answers use mergeable sketches that Spark aggregates partially on every task
-(HyperLogLog for distinct titles, Greenwald-Khanna summaries for quantiles), so the
+(HyperLogLog for distinct titles, KLL sketches of whole numbers for quantiles), so the
 shuffle carries one small sketch per group and task. The exact median uses the
 distributed order-statistic operator.
 """
@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 from reelhouse.functions import present_or_null, title_key
 from reelhouse.operators.medians import upper_median
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL, PARSED_FEED_SQL
+from reelhouse.session import cut_lineage
 
 # log2 of the HyperLogLog bucket count; 2^14 buckets give about 0.8% relative error.
 HLL_LG_K = 14
-# Quantile summary accuracy: rank error at most present / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Size of the quantile sketches; 2,000 give a rank error of about 0.2%.
+KLL_K = 2_000
 HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct_titles_by_month(clean: DataFrame) -> DataFrame:
     """Per release month: exact row count and an HLL estimate of distinct title keys."""
-    keyed = clean.select("year", "month", title_key("title").alias("title_key"))
+    per_raw = clean.groupBy("year", "month", "title").agg(F.count(F.lit(1)).alias("lines"))
+    keyed = per_raw.select("year", "month", "lines", title_key("title").alias("title_key"))
     return keyed.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.sum("lines").alias("records"),
         F.hll_sketch_estimate(F.hll_sketch_agg("title_key", HLL_LG_K)).alias("titles_estimate"),
     )
 
@@ -35,35 +37,34 @@ def approx_distinct_titles_by_month(clean: DataFrame) -> DataFrame:
 def approx_hours_quantiles_by_month(clean: DataFrame) -> DataFrame:
     """Per release month: present hours count and approximate 50th/90th/99th percentiles."""
     present = clean.where(F.col("hours_viewed").isNotNull())
-    q = F.percentile_approx("hours_viewed", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        present.groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("present"), q.alias("q"))
-        .select("year", "month", "present", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+    sketched = present.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("present"), F.kll_sketch_agg_bigint("hours_viewed", KLL_K).alias("sketch")
     )
+    wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in wanted.items()]
+    return sketched.select("year", "month", "present", *quantiles)
 
 
 def approx_heavy_hitter_titles(raw: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Title keys holding at least ``share`` of all lines that carry a title.
 
     Lines are counted per raw title with a partial aggregation, only the distinct raw
-    titles are keyed, and the per-key counts are exact; the total is one scalar.
+    titles are keyed, and the per-key counts are exact; the total is their sum.
     """
     titled = raw.select(present_or_null("title").alias("title")).where(F.col("title").isNotNull())
     per_raw = titled.groupBy("title").agg(F.count(F.lit(1)).alias("lines"))
-    total = per_raw.agg(F.sum("lines")).first()[0] or 0
-    per_key = per_raw.select(title_key("title").alias("title_key"), "lines").groupBy("title_key").agg(
-        F.sum("lines").alias("lines_estimate")
-    )
+    keyed = per_raw.select(title_key("title").alias("title_key"), "lines")
+    per_key = cut_lineage(keyed.groupBy("title_key").agg(F.sum("lines").alias("lines_estimate")))
+    total = per_key.agg(F.sum("lines_estimate")).first()[0] or 0
     return per_key.where(F.col("lines_estimate") >= F.lit(share * total))
 
 
 def median_hours_by_month(clean: DataFrame) -> DataFrame:
     """Per release month: rows, present hours and the exact upper median of hours (bigint)."""
-    counts = clean.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("records"), F.count("hours_viewed").alias("present")
-    )
-    medians = upper_median(clean.select("year", "month", "hours_viewed"), "hours_viewed", by=["year", "month"], out="median_hours")
+    hours = cut_lineage(clean.groupBy("year", "month", "hours_viewed").agg(F.count(F.lit(1)).alias("lines")))
+    present = F.when(F.col("hours_viewed").isNotNull(), F.col("lines")).otherwise(0)
+    counts = hours.groupBy("year", "month").agg(F.sum("lines").alias("records"), F.sum(present).alias("present"))
+    medians = upper_median(hours, "hours_viewed", by=["year", "month"], out="median_hours", weight="lines")
     return counts.join(medians.drop("present"), ["year", "month"], "left").select(
         "year", "month", "records", "present", "median_hours"
     )

@@ -2,15 +2,21 @@
 
 Each function takes a session and the folder holding the catalogue's tables
 (``title_feed``, ``feed_files``, ``passengers`` as ``<name>.parquet``) and returns the
-job's result as a DataFrame; nothing is collected to the driver.
+job's result as a DataFrame; nothing is collected to the driver. Jobs that keep a table take its
+place as an optional argument and return what they stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans import cleaning, estimates, feed_ops, keywords, marts, models, passengers, reports, titles
+from reelhouse.session import cut_lineage, scratch_path
 from reelhouse.sources.catalog import read_table
+from reelhouse.sources.lake import write_lake
+from reelhouse.sources.tables import read_written_table, write_table
+from reelhouse.streaming.keyed_tables import read_keyed_table
 
 
 def title_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,19 +34,27 @@ def clean_titles(spark: SparkSession, tables: str) -> DataFrame:
     return clean_feed(spark, tables)
 
 
-def ranked_titles(spark: SparkSession, tables: str) -> DataFrame:
-    """Every clean row with its dense monthly rank by votes, then rating."""
-    return marts.ranked_titles(clean_feed(spark, tables))
+def _published(spark: SparkSession, mart: DataFrame, name: str, warehouse: str | None) -> DataFrame:
+    """The mart written as table ``name``, replacing an older one, and read back."""
+    target = warehouse or scratch_path(spark, "warehouse")
+    write_table(mart, target, name)
+    return read_written_table(spark, target, name)
 
 
-def top_titles(spark: SparkSession, tables: str) -> DataFrame:
+def ranked_titles(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Every clean row with its dense monthly rank by votes, then rating; newest month first."""
+    mart = marts.ranked_titles(clean_feed(spark, tables), ordered=False)
+    return marts.newest_month_first(_published(spark, mart, "ranked_titles", warehouse))
+
+
+def top_titles(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
     """Rows holding the first three dense ranks of their month, ties included."""
-    return marts.top_titles(clean_feed(spark, tables))
+    return _published(spark, marts.top_titles(clean_feed(spark, tables)), "top_titles", warehouse)
 
 
-def title_genres(spark: SparkSession, tables: str) -> DataFrame:
+def title_genres(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
     """One row per clean row and raw genre token."""
-    return marts.title_genres(clean_feed(spark, tables))
+    return _published(spark, marts.title_genres(clean_feed(spark, tables)), "title_genres", warehouse)
 
 
 def trimmed_title_genres(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,9 +67,12 @@ def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.cleaning_audit(title_feed(spark, tables))
 
 
-def feed_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Every rejected line with its raw values and reasons."""
-    return cleaning.feed_line_quarantine(title_feed(spark, tables))
+def feed_line_quarantine(
+    spark: SparkSession, tables: str, warehouse: str | None = None, lake: str | None = None
+) -> DataFrame:
+    """Every rejected line with its raw values and reasons, kept as a table; clean lines go on to the lake."""
+    write_lake(clean_feed(spark, tables), lake or scratch_path(spark, "lake"))
+    return _published(spark, cleaning.feed_line_quarantine(title_feed(spark, tables)), "quarantined_lines", warehouse)
 
 
 def clean_output_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -238,9 +255,15 @@ def impute_age_by_class(spark: SparkSession, tables: str) -> DataFrame:
 RERANK_CUTOFF = "2024-06-01"
 
 
-def latest_title_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """One current row per title key; a late line never replaces a newer feed day."""
-    return titles.latest_title_snapshot(title_feed(spark, tables))
+def latest_title_snapshot(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
+    """One current row per title key; a late line never replaces a newer feed day.
+
+    The lines are merged into the table in folder ``stored``, by default a new one.
+    """
+    root = stored or scratch_path(spark, "current-titles")
+    titles.merge_snapshot_table(spark, title_feed(spark, tables), root)
+    found = read_keyed_table(spark, root)
+    return (found if found is not None else _snapshot(spark, tables)).select(*titles.SNAPSHOT_COLUMNS)
 
 
 def title_first_last_seen(spark: SparkSession, tables: str) -> DataFrame:
@@ -263,9 +286,15 @@ def hours_regressions(spark: SparkSession, tables: str) -> DataFrame:
     return titles.hours_regressions(titles.daily_title_deltas(title_feed(spark, tables)))
 
 
-def title_history_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """Versioned history of availability, release date, genre and rating."""
-    return titles.title_history_versions(title_feed(spark, tables))
+def title_history_versions(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
+    """Versioned history of availability, release date, genre and rating.
+
+    The lines are merged into the history in folder ``stored``, by default a new one.
+    """
+    root = stored or scratch_path(spark, "title-history")
+    titles.merge_history(spark, title_feed(spark, tables), root)
+    found = read_keyed_table(spark, root)
+    return (found if found is not None else titles.title_history_versions(title_feed(spark, tables))).select(*titles.HISTORY_COLUMNS)
 
 
 def series_season_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -275,16 +304,20 @@ def series_season_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 def ranked_latest_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly dense ranks over current figures."""
-    return titles.ranked_latest_titles(titles.latest_title_snapshot(title_feed(spark, tables)))
+    return titles.ranked_latest_titles(cut_lineage(_snapshot(spark, tables)))
 
 
-def rerank_changed_months(spark: SparkSession, tables: str, cutoff: str = RERANK_CUTOFF) -> DataFrame:
-    """Ranks recomputed only for the release months a new feed day touches."""
-    from pyspark.sql import functions as F
+def rerank_changed_months(
+    spark: SparkSession, tables: str, cutoff: str = RERANK_CUTOFF, stored: str | None = None
+) -> DataFrame:
+    """Ranks recomputed only for the release months that feed days after ``cutoff`` touch.
 
+    Those months, and no others, are replaced in the ranked table in folder ``stored``, by
+    default a new one.
+    """
     raw = title_feed(spark, tables)
     new_rows = cleaning.clean_titles(raw.where(F.col("feed_day") > F.lit(cutoff).cast("date")))
-    return titles.rerank_changed_months(cleaning.clean_titles(raw), new_rows)
+    return titles.refresh_ranked_months(clean_feed(spark, tables), new_rows, stored or scratch_path(spark, "ranked"))
 
 
 def _snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -314,10 +347,7 @@ def approx_similar_titles(spark: SparkSession, tables: str) -> DataFrame:
 
 def keyword_title_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Connected components of the similarity graph."""
-    from reelhouse.session import cut_lineage
-
-    snapshot = cut_lineage(_snapshot(spark, tables))
-    return keywords.keyword_title_clusters(snapshot, keywords.similar_titles_by_keywords(snapshot))
+    return keywords.keyword_title_clusters(cut_lineage(_snapshot(spark, tables)))
 
 
 def approx_distinct_titles_by_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -362,10 +392,9 @@ def title_hours_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def title_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Per genre, the ten best titles by a vote-weighted rating."""
-    return models.title_recommendations(_snapshot(spark, tables))
+    return models.title_recommendations(cut_lineage(_snapshot(spark, tables)))
 
 
 def daily_trending_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Per feed day, the ten titles whose hours grew most."""
     return titles.daily_trending_titles(titles.daily_title_deltas(title_feed(spark, tables)))
-

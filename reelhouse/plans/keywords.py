@@ -2,13 +2,12 @@
 
 * keyword and genre-pair counts are grouped aggregations;
 * ``similar_titles_by_keywords`` is an exact Jaccard similarity join using prefix
-  filtering (Chaudhuri et al., ICDE 2006; Bayardo et al., WWW 2007): keywords are
-  ordered from rarest to most common, and two sets with Jaccard >= t must share a
-  keyword among the first ``s - ceil(t*s) + 1`` of each, so only those prefixes are
-  joined. Common keywords fall at the end of the order and rarely enter a prefix.
-  Candidate pairs come from the hot-group-splitting pair operator and are verified
-  exactly; each pair is kept only at its first shared prefix keyword, so no
-  de-duplication shuffle is needed;
+  filtering (Bayardo et al., WWW 2007; Wang et al., SIGMOD 2012). Titles with equal keyword
+  sets are merged first. Keywords are ordered from rarest to most common, and two sets with
+  Jaccard >= t share two keywords among the first ``s - ceil(t*s) + 2`` of each, so sets meet
+  by pairs of keywords (tiny sets by single ones), which are far rarer than single keywords.
+  Candidate pairs come from the hot-group-splitting pair operator and are verified exactly;
+  each is kept only at its first shared keywords, so no de-duplication shuffle is needed;
 * ``approx_similar_titles`` uses MinHash signatures computed with JVM hash functions
   and locality-sensitive banding, then verifies candidates exactly;
 * ``keyword_title_clusters`` labels connected components of the similarity graph.
@@ -64,14 +63,17 @@ def genre_pair_cooccurrence(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_sets(snapshot: DataFrame) -> DataFrame:
-    """Per title: its keywords sorted rarest first (ties by text), and the set size."""
+def _titles_with_sets(snapshot: DataFrame) -> DataFrame:
+    """Per title: its keywords sorted rarest first (ties by text), and ``leader``, the smallest title with the same set."""
     rows = title_keywords(snapshot)
     freq = rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("df"))
     ranked = rows.join(freq, "keyword")
-    return ranked.groupBy("title_key").agg(
+    titles = ranked.groupBy("title_key").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("df", "keyword"))), lambda s: s["keyword"]).alias("tokens")
-    ).withColumn("size", F.size("tokens"))
+    )
+    titles = cut_lineage(titles)
+    leaders = titles.groupBy("tokens").agg(F.min("title_key").alias("leader"))
+    return cut_lineage(titles.join(leaders, "tokens"))
 
 
 def _overlap_filter(threshold: float):
@@ -80,40 +82,56 @@ def _overlap_filter(threshold: float):
     return lambda shared, sa, sb: F.lit(den + num) * shared >= F.lit(num) * (sa + sb)
 
 
-def similar_titles_by_keywords(snapshot: DataFrame, threshold: float = SIMILARITY_THRESHOLD, block_size: int = 2048) -> DataFrame:
-    """Exact pairs of titles whose keyword sets have Jaccard similarity >= ``threshold``."""
+def _similar_sets(titles: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of leaders whose different sets have Jaccard similarity >= ``threshold``."""
     num, den = threshold.as_integer_ratio()
-    # one row per title, read by several branches below: materialise it once
-    sets = cut_lineage(_ordered_sets(snapshot))
-    # prefix length s - ceil(t*s) + 1, with ceil(t*s) in integer arithmetic
+    sets = titles.where(F.col("title_key") == F.col("leader")).select("leader", "tokens", F.size("tokens").alias("size"))
+    one_is_enough = (den + num) // num  # up to this sum of sizes; larger sets must share two keywords
     min_overlap = F.floor((F.col("size") * num + (den - 1)) / den)
-    prefix_len = (F.col("size") - min_overlap + 1).cast("int")
-    prefixes = sets.select(
-        "title_key", "tokens", "size", F.posexplode(F.slice("tokens", 1, prefix_len)).alias("pos", "token")
-    ).withColumn("prefix", F.slice("tokens", 1, prefix_len))
-    pairs = pairs_within_groups(
-        prefixes, ["token"], "title_key", payload=("tokens", "size", "prefix", "pos"), block_size=block_size
+    prefix = F.slice("tokens", 1, (F.col("size") - min_overlap + 2).cast("int"))
+    singles = F.transform("tokens", lambda t, i: F.struct(F.array(t).alias("key"), i.alias("last")))
+    doubles = F.transform(
+        prefix,
+        lambda t, i: F.transform(
+            F.slice(prefix, i + 2, F.size(prefix)),
+            lambda other, j: F.struct(F.array(t, other).alias("key"), (i + j + 1).alias("last")),
+        ),
     )
+    few = F.slice(singles, 1, F.when(F.col("size") < one_is_enough, F.col("size")).otherwise(0))
+    keyed = sets.select("leader", "tokens", "size", F.inline(F.concat(few, F.flatten(doubles))))
+    pairs = pairs_within_groups(keyed, ["key"], "leader", payload=("tokens", "size", "last"), block_size=block_size)
     sa, sb = F.col("a_size"), F.col("b_size")
-    # length filter: t*|B| <= |A| and t*|A| <= |B|
     lengths_ok = (sa * den >= sb * num) & (sb * den >= sa * num)
-    # positional filter: when this token is the first shared prefix token, at most
-    # 1 + min(tokens after it in A, tokens after it in B) can be shared
-    bound = F.lit(1) + F.least(sa - F.col("a_pos") - 1, sb - F.col("b_pos") - 1)
+    # if these are the first keywords that both share, only those after them can follow
+    bound = F.size("key") + F.least(sa - F.col("a_last") - 1, sb - F.col("b_last") - 1)
     ok = _overlap_filter(threshold)
-    first_shared = F.element_at(F.array_intersect("a_prefix", "b_prefix"), 1)
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("bigint")
-    verified = (
-        pairs.where(lengths_ok & ok(bound, sa, sb))
-        .where(F.col("token") == first_shared)
-        .withColumn("shared", shared)
+    needed = F.when(sa + sb <= one_is_enough, 1).otherwise(2)
+    return (
+        pairs.where(lengths_ok & (F.size("key") == needed) & ok(bound, sa, sb))
+        .withColumn("common", F.array_intersect("a_tokens", "b_tokens"))
+        .where(F.col("key") == F.slice("common", 1, needed))
+        .withColumn("shared", F.size("common").cast("bigint"))
         .where(ok(F.col("shared"), sa, sb))
+        .select("a", "b", "shared", (F.col("shared") / (sa + sb - F.col("shared"))).alias("jaccard"))
     )
-    return verified.select(
-        F.least("a", "b").alias("title_a"),
-        F.greatest("a", "b").alias("title_b"),
-        "shared",
-        (F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("jaccard"),
+
+
+def similar_titles_by_keywords(snapshot: DataFrame, threshold: float = SIMILARITY_THRESHOLD, block_size: int = 2048) -> DataFrame:
+    """Exact pairs of titles whose keyword sets have Jaccard similarity >= ``threshold``."""
+    titles = _titles_with_sets(snapshot)
+    members = titles.select("leader", "title_key")
+    across = (
+        _similar_sets(titles, threshold, block_size)
+        .join(members.select(F.col("leader").alias("a"), F.col("title_key").alias("x")), "a")
+        .join(members.select(F.col("leader").alias("b"), F.col("title_key").alias("y")), "b")
+        .select("x", "y", "shared", "jaccard")
+    )
+    sized = titles.select("leader", "title_key", F.size("tokens").cast("bigint").alias("size"))
+    within = pairs_within_groups(sized, ["leader"], "title_key", payload=("size",), block_size=block_size).select(
+        F.col("a").alias("x"), F.col("b").alias("y"), F.col("a_size").alias("shared"), F.lit(1.0).alias("jaccard")
+    )
+    return across.unionByName(within).select(
+        F.least("x", "y").alias("title_a"), F.greatest("x", "y").alias("title_b"), "shared", "jaccard"
     )
 
 
@@ -168,10 +186,18 @@ def approx_similar_titles(
     )
 
 
-def keyword_title_clusters(snapshot: DataFrame, similar: DataFrame) -> DataFrame:
-    """Every title_key with its cluster (smallest key of its component) and cluster size."""
+def keyword_title_clusters(
+    snapshot: DataFrame, threshold: float = SIMILARITY_THRESHOLD, block_size: int = 2048
+) -> DataFrame:
+    """Every title_key with its cluster (smallest key of its component) and cluster size.
+
+    Titles with equal keyword sets are linked to one of them, so their pairs are never listed.
+    """
     nodes = snapshot.select(F.col("title_key").alias("node")).distinct()
-    edges = similar.select(F.col("title_a").alias("u"), F.col("title_b").alias("v"))
+    titles = _titles_with_sets(snapshot)
+    edges = titles.select(F.col("title_key").alias("u"), F.col("leader").alias("v")).unionByName(
+        _similar_sets(titles, threshold, block_size).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    )
     comps = connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(

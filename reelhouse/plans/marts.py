@@ -29,9 +29,12 @@ def ranked_titles(clean: DataFrame, ordered: bool = True) -> DataFrame:
         "yearandmonth", period_label()
     )
     out = ranked.select(*RANKED_COLUMNS)
-    if ordered:
-        out = out.orderBy(F.desc("year"), F.desc("month"), F.asc("rank"))
-    return out
+    return newest_month_first(out) if ordered else out
+
+
+def newest_month_first(ranked: DataFrame) -> DataFrame:
+    """Ranked rows in the order in which they are read: newest month first, best rank first."""
+    return ranked.orderBy(F.desc("year"), F.desc("month"), F.asc("rank"))
 
 
 def top_titles(clean: DataFrame, n: int = TOP_N) -> DataFrame:

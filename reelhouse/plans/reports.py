@@ -21,6 +21,7 @@ from reelhouse.plans.marts import (
     TOP_TITLES_SQL,
     TRIMMED_TITLE_GENRES_SQL,
 )
+from reelhouse.session import cut_lineage
 
 
 def record_count(clean: DataFrame) -> DataFrame:
@@ -31,11 +32,10 @@ def record_count(clean: DataFrame) -> DataFrame:
 def genre_popularity(genres: DataFrame) -> DataFrame:
     """Each trimmed genre's vote total and its share of all genre votes.
 
-    The grand total is one number from its own aggregation, so the per-genre rows never
-    have to meet in a single task.
+    The grand total is the sum of the per-genre rows, so the feed is read once.
     """
-    per_genre = genres.groupBy("genre_type").agg(F.sum("number_of_ratings").alias("votes"))
-    total = genres.agg(F.sum("number_of_ratings")).first()[0]
+    per_genre = cut_lineage(genres.groupBy("genre_type").agg(F.sum("number_of_ratings").alias("votes")))
+    total = per_genre.agg(F.sum("votes")).first()[0]
     share = F.try_divide(F.col("votes").cast("double"), F.lit(total).cast("double")) if total else F.lit(None).cast("double")
     return per_genre.withColumn("share", share)
 

@@ -17,7 +17,7 @@ from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import OrderKey, dense_rank_within
 from reelhouse.plans.cleaning import PARSED_FEED_SQL, parse_feed
 from reelhouse.session import cut_lineage
-from reelhouse.sources.partitions import finish_replacement, read_partitions, replace_partitions, write_tasks
+from reelhouse.sources.partitions import finish_replacement, replace_partitions
 from reelhouse.streaming.keyed_tables import BUCKET, DEFAULT_BUCKETS, merge_into_keyed_table, read_keyed_table
 
 LATEST_ORDER = ("feed_day", "arrived_at", "line_id")
@@ -133,7 +133,6 @@ def hours_regressions(deltas: DataFrame) -> DataFrame:
 TRACKED = ("availability", "rs", "genre", "rating")
 
 
-LINE_FILES_PER_DAY = 8
 HISTORY_COLUMNS = ("title_key", "version", "valid_from", "valid_to", *TRACKED, "is_current")
 
 
@@ -224,30 +223,27 @@ def merge_history(
     """Merge feed lines into the stored history at ``history_root``, in any order, also repeatedly.
 
     The table always equals ``title_history_versions`` over all lines merged so far. A late line
-    can fall between two lines of one stored version, so the narrow lines are kept too, by feed
-    day, in a folder beside the table. A merge reads them from its own first feed day on and
+    can fall between two lines of one stored version, so the narrow lines are kept too, in a folder
+    beside the table. Each merge adds files in order of feed day; the next one reads those that
+    reach its own first feed day (the others are skipped by their statistics) and
     rebuilds only the versions that its titles start since then. A merge that stopped halfway is
     repaired by merging the same lines again. ``buckets`` is fixed for the life of the table.
     """
-    lines = cut_lineage(history_lines(new_lines).distinct())
-    days = [r[0] for r in lines.select("feed_day").distinct().collect()]
-    if not days:
+    lines = cut_lineage(history_lines(new_lines))
+    first = lines.agg(F.min("feed_day")).first()[0]
+    if first is None:
         return
     lines_root = f"{history_root.rstrip('/')}_lines"
-    finish_replacement(spark, lines_root, ["feed_day"])
-    known = read_partitions(spark, lines_root)
-    of_days = lines if known is None else known.where(F.col("feed_day").isin(days)).unionByName(lines).distinct()
-    parts = F.pmod(F.xxhash64("line_id"), F.lit(LINE_FILES_PER_DAY))
-    replace_partitions(of_days.repartition(write_tasks(spark), "feed_day", parts), lines_root, ["feed_day"])
+    lines.repartitionByRange("feed_day", "line_id").write.mode("append").parquet(lines_root)
 
     finish_replacement(spark, history_root, [BUCKET])
     titles = lines.select("title_key").distinct()
-    since = spark.read.parquet(lines_root).where(F.col("feed_day") >= min(days)).join(titles, "title_key", "left_semi")
+    since = spark.read.parquet(lines_root).where(F.col("feed_day") >= first).join(titles, "title_key", "left_semi")
     stored = read_keyed_table(spark, history_root)
     if stored is None:
         versions = versions_of_lines(since)
     else:
-        earlier = stored.where(F.col("valid_from") < min(days)).join(titles, "title_key", "left_semi")
+        earlier = stored.where(F.col("valid_from") < first).join(titles, "title_key", "left_semi")
         prior = latest_per_key(earlier.select("title_key", "version", *TRACKED), ["title_key"], ["version"])
         fresh = cut_lineage(versions_of_lines(since, prior))
         ends = prior.select("title_key", F.col("version").alias("__last")).join(
@@ -306,18 +302,21 @@ def ranked_latest_titles(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def rerank_changed_months(clean: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Ranked rows of every release month that ``new_rows`` touch, over all clean rows.
+def refresh_ranked_months(clean: DataFrame, new_rows: DataFrame, table_root: str) -> DataFrame:
+    """Rank every release month that ``new_rows`` touch again and replace it in the ranked table.
 
-    The touched months form a table of at most one row per release month (see
-    ``MAX_RELEASE_MONTHS``), so it is broadcast to filter the clean rows before ranking; months are ranked independently,
-    so untouched months are never read past the filter.
+    Returns the replaced rows. There are few release months, so the touched ones are named in the
+    filters: the other month folders of a lake or of the table are not read.
     """
     from reelhouse.plans.marts import ranked_titles
 
-    touched = new_rows.select("year", "month").distinct()
-    in_touched = clean.join(F.broadcast(touched), ["year", "month"], "left_semi")
-    return ranked_titles(in_touched, ordered=False)
+    month = F.col("year") * 12 + F.col("month")
+    touched = [r[0] for r in new_rows.select(month).distinct().collect()]
+    ranked = ranked_titles(clean.where(month.isin(touched)), ordered=False)
+    if touched:
+        replace_ranked_months(ranked, table_root)
+        ranked = clean.sparkSession.read.parquet(table_root).where(month.isin(touched)).select(ranked.columns)
+    return ranked
 
 
 # ----------------------------------------------------------------------------------

@@ -87,6 +87,9 @@ def replace_partitions(df: DataFrame, root: str, partition_by: Sequence[str]) ->
     staged = f"{_staging(root)}/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(staged)
     _mark(spark, staged, COMPLETE)
-    _copy_over(spark, staged, root, partition_by)
     path, files = _path(spark, staged)
+    table = _path(spark, root)[0]
+    if not files.exists(table) and files.rename(path, table):
+        return  # a new table needs no copy
+    _copy_over(spark, staged, root, partition_by)
     files.delete(path, True)
