@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import cut_lineage
@@ -174,7 +174,10 @@ def score_documents(docs: DataFrame, model: bytes, id_column: str = "doc_id", fr
         read,
         "row long, word binary, times long, id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
-    part = lambda own, joined: F.sum(F.coalesce(own, F.col("times") * F.col(joined)))
+
+    def part(own: str, joined: str) -> Column:
+        return F.sum(F.coalesce(own, F.col("times") * F.col(joined)))
+
     return (
         lines.join(scored.withColumn("known", (F.col("seen") > 0).cast("long")), "word", "left")
         .groupBy("row")
