@@ -4,8 +4,8 @@ Five stages run in order. Each takes the session, the documents that the stage b
 the folder of source tables; its result is written as Parquet and read again by the next one. All
 but the last return the columns of ``documents``, with ``n_chars`` kept true to the text.
 
-Rows are told apart by ``doc_id``. Rows without one are judged, mixed and packed, but never
-dropped as duplicates.
+Near duplicates are dropped row by row, also where ids repeat or are missing. Repeated passages are
+cut by ``doc_id``: rows without one keep theirs, and rows with equal ids are not cut against each other.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from reelhouse.llm.mixing import drawn_documents, mix_sources
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.quality import learn_quality, quality_score
 from reelhouse.llm.queries import tokenizer_file
-from reelhouse.llm.simhash import near_duplicate_components
+from reelhouse.llm.simhash import without_near_duplicates
 from reelhouse.llm.substrings import repeated_passages, without_repeats
 from reelhouse.llm.words import WORD
 from reelhouse.session import scratch_path
@@ -35,9 +35,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicate_components(docs)
-    return docs.join(found.where("doc_id != component").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id."""
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

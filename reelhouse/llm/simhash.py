@@ -127,3 +127,36 @@ def near_duplicate_components(
     components = connected_components(nodes.select("node"), near_links(nodes, distance))
     labelled = nodes.join(components, "node").select("fingerprint", "component")
     return found.join(labelled, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", "component")
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = 3,
+    distance: int = FARTHEST,
+    seed: int = 42,
+) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, whatever their ids.
+
+    Groups are those that chains of fingerprints differing in at most ``distance`` bits connect.
+    The row with the smallest id stays, rows with a null id come last, and a hash of the row
+    decides between equal ids. Repeated rows count as copies, so one of them stays.
+    """
+    row_hash = F.xxhash64(*docs.columns)
+    rows = docs.select(
+        fingerprints(F.col(text_column), shingle_words, seed).alias("fingerprint"),
+        F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), row_hash.alias("hash")).alias("row"),
+    )
+    copies = rows.groupBy("fingerprint", "row").agg(F.count(F.lit(1)).alias("copies"))
+    firsts = cut_lineage(copies.groupBy("fingerprint").agg(F.min(F.struct("row", "copies")).alias("first")))
+    nodes = firsts.select("fingerprint", F.col("fingerprint").alias("node"))
+    groups = connected_components(nodes.select("node"), near_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
+    kept = firsts.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    kept = cut_lineage(kept.select(F.col("first.row.hash").alias("_hash"), F.col("first.copies").alias("_copies")))
+    hashed = docs.withColumn("_hash", row_hash)
+    found = hashed.join(kept.where("_copies = 1"), "_hash", "left_semi")
+    repeated = kept.where("_copies > 1")
+    if not repeated.isEmpty():
+        found = found.union(hashed.join(repeated, "_hash", "left_semi").dropDuplicates(["_hash"]))
+    return found.select(docs.columns)

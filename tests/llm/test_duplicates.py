@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelhouse.llm import simhash
 from reelhouse.llm.substrings import kept_digests, repeated_passages, runs, without_repeats
 from reelhouse.llm.vectors import near_duplicate_vectors
@@ -75,6 +76,20 @@ def test_near_duplicates_of_odd_documents(odd_documents):
     assert simhash.near_duplicate_components(odd_documents.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group_of_near_duplicates(spark):
+    draw = random.Random(5)
+    a, b, c, d = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a.upper(), "x"), (None, a, "x")]  # copies, with and without an id
+    rows += [(None, b, "x")] * 3  # copies without any id
+    rows += [(7, c, "x"), (9, c, "x"), (9, d, "x")]  # two texts share an id, one is a copy
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = simhash.without_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted((row["text"], row["doc_id"]) for row in found.collect()) == sorted([(a, 1), (b, None), (c, 7), (d, 9)])
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 4
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("window", [3, 12])
 def test_repeated_passages_equal_brute_force(spark, window):
     draw = random.Random(window)
