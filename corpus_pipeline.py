@@ -45,8 +45,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw every source's share of the mix, shuffled; a repeated document is a row for each copy."""
-    return _with_length(drawn_documents(mix_sources(docs, F.regexp_count("text", F.lit(WORD)))))
+    """Draw every source's share of the mix, shuffled; a repeated document is a row for each copy.
+
+    Only a document of more than a hundredth of its source's target is ever cut to meet it.
+    """
+    return _with_length(drawn_documents(mix_sources(docs, F.regexp_count("text", F.lit(WORD)), whole=0.01)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.words import SPACES
 from reelhouse.session import cut_lineage
 
 MOST_SOURCES = 10_000
@@ -80,6 +81,7 @@ def mix_sources(
     shard_size: int = 2_000_000,
     block_size: int = 10_000,
     seed: int = 42,
+    whole: float = 0.0,
 ) -> DataFrame:
     """``docs`` with what the mix draws from each row.
 
@@ -89,7 +91,8 @@ def mix_sources(
     copy: ``copy``, the ``words`` it gives, its ``shard`` of ``2**levels``, a random ``part`` of
     that shard and a random ``position`` in it. Shards and then parts grow in number with the
     data, so that a part holds about ``shard_size``. A source's draws add up to its rounded target, so at most one document
-    of each source is taken in part. Rows of size 0 or null are never drawn; repeated rows and
+    of each source is taken in part. If that document's size is at most the share ``whole`` of the
+    target, it is taken whole or left, whichever is nearer to the target. Rows of size 0 or null are never drawn; repeated rows and
     rows with a null id are drawn like others.
     """
     rows = docs.drop("size", "source_size", "target", "draws").withColumns(
@@ -132,9 +135,11 @@ def mix_sources(
 
     def draw(copy: Column) -> Column:
         at = F.col("_start") + copy * F.col("source_size")
+        inside = F.greatest(F.lit(0), F.least("size", F.col("_take") - at))
+        nearer = F.when(inside * 2 >= F.col("size"), F.col("size")).otherwise(0)
         return F.struct(
             copy.alias("copy"),
-            F.greatest(F.lit(0), F.least("size", F.col("_take") - at)).cast("long").alias("words"),
+            F.when(F.col("size") <= F.col("_take") * whole, nearer).otherwise(inside).cast("long").alias("words"),
             _shard(F.floor(at / block), F.col("_quota"), F.col("_step"), F.col("_lefts"), levels).alias("shard"),
             F.pmod(F.xxhash64(copy, "_spread"), F.lit(parts)).alias("part"),
             F.xxhash64("_spread", copy).alias("position"),
@@ -150,11 +155,11 @@ def mix_sources(
 def drawn_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
     """One row per drawn copy, shard by shard in random order, without the mixing columns.
 
-    The one document of a source that is taken in part keeps its first words, joined by spaces.
+    A document that is taken in part keeps its text up to the end of the last word taken.
     """
     drawn = mixed.withColumn("_draw", F.explode("draws"))
-    words = F.slice(F.split(F.trim(F.regexp_replace(text_column, r"[\x20\x09-\x0D]+", " ")), " "), 1, F.col("_draw.words").cast("int"))
-    text = F.when(F.col("_draw.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col(text_column))
+    words = F.slice(F.split(text_column, f"(?<=[^{SPACES}])(?=[{SPACES}])"), 1, F.col("_draw.words").cast("int"))
+    text = F.when(F.col("_draw.words") < F.col("size"), F.array_join(words, "")).otherwise(F.col(text_column))
     return (
         drawn.withColumn(text_column, text)
         .repartition(F.col("_draw.shard"), F.col("_draw.part"))

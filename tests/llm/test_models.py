@@ -49,6 +49,24 @@ def test_mix_takes_each_target(odd_documents):
     assert mix_sources(odd_documents.limit(0), words).count() == 0
 
 
+def test_mix_cuts_only_documents_that_are_large_for_the_target(spark):
+    small = [(i, " a\n\n b\tc  d e f g ", "small" if i % 3 else "other") for i in range(1000)]
+    large = [(2000 + i, "\n x  y\n\tz " * 500, "large") for i in range(2)]
+    docs = spark.createDataFrame(small + large, "doc_id long, text string, source string")
+    mixed = mix_sources(docs, F.regexp_count("text", F.lit(WORD)), whole=0.01).cache()
+    texts = {row["doc_id"]: row["text"] for row in docs.collect()}
+    taken, targets = Counter(), {}
+    for row in mixed.collect():
+        taken[row["source"]] += sum(draw["words"] for draw in row["draws"])
+        targets[row["source"]] = row["target"]
+    assert all(abs(taken[source] - target) <= 0.005 * target + 1 for source, target in targets.items())
+    drawn = drawn_documents(mixed).collect()
+    cut = [row for row in drawn if row["text"] != texts[row["doc_id"]]]
+    assert {row["source"] for row in cut} == {"large"}
+    assert all(texts[row["doc_id"]].startswith(row["text"]) for row in cut)
+    assert sum(len(row["text"].split()) for row in drawn) == sum(taken.values())
+
+
 def test_rule_measures(spark):
     text = "a b c\nx\na b c\n \n\nx\na b"
     docs = spark.createDataFrame([(1, text, "h"), (2, None, None), (3, "a a a a", "h")], "doc_id long, text string, source string")
