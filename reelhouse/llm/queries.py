@@ -8,12 +8,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.contamination import find_test_items, matched_words
 from reelhouse.llm.host_rules import judge_documents
+from reelhouse.llm.infilling import fill_in_middle, restored_text
 from reelhouse.llm.lattice import score_documents
 from reelhouse.llm.main_text import main_text
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.quality import learn_quality, quality_score
+from reelhouse.llm.resampling import draw_by_weight, importance_weights
 from reelhouse.llm.simhash import near_duplicate_components
 from reelhouse.llm.substrings import kept_digests, repeated_passages
 from reelhouse.llm.token_counts import count_tokens
@@ -108,3 +111,40 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     found = main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the output and the text restored from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts and its rank in a draw of one in ten."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    weighted = importance_weights(documents, read_table(spark, folder, "benchmark"), longest=1)
+    return draw_by_weight(weighted.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words and benchmark items that occur in it verbatim."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_test_items(documents, read_table(spark, folder, "benchmark"))
+    hit = matched_words(F.col("matches"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )

@@ -7,7 +7,10 @@ A word is a maximal run of characters other than the six ASCII white-space chara
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
@@ -48,3 +51,22 @@ class ChunkMemo:
         if len(known) < self.limit:
             known.update((part, value) for part, value in new.items() if len(part) <= self.longest)
         return [new[part] if part in new else known[part] for part in parts]
+
+
+#: A-Z in lower case; ASCII characters other than letters and digits become spaces.
+_TERM_BYTES = bytes.maketrans(
+    bytes(range(128)), bytes(ord(chr(c).lower()) if chr(c).isalnum() else ord(" ") for c in range(128))
+)
+
+
+def terms(text: str | None) -> list[bytes]:
+    """The words of a text without ASCII punctuation and case, in UTF-8 (null: none)."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(_TERM_BYTES).split()
+
+
+def text_slices(texts: pd.Series, most: int = 2_000_000) -> Iterator[pd.Series]:
+    """The texts in order, in parts of about ``most`` characters; a longer text is a part of its own."""
+    ends = texts.str.len().fillna(0).astype("int64").cumsum().to_numpy()
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // most)) + 1):
+        if len(part):
+            yield texts.iloc[part]
