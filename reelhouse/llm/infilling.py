@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
-_UNIT = rb"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"
+_UNIT = rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 _END = b"\xff"  # never part of UTF-8 text
 ADDED = ("units", "form", "prefix_chars", "middle_chars", "output")
 
 
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All units of the texts in order and the index of the text that each belongs to."""
-    marked = pc.replace_substring_regex(texts, pattern=_UNIT, replacement=rb"\1" + _END)
+    marked = pc.replace_substring_regex(texts, pattern=_UNIT, replacement=rb"\0" + _END)
     lists = pc.split_pattern(marked, pattern=_END)
     units, parents = pc.list_flatten(lists), pc.list_parent_indices(lists)
     real = pc.greater(pc.binary_length(units), 0)  # nothing follows a text's last end mark

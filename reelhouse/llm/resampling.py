@@ -11,9 +11,8 @@ run's length and cancelling it from the CRC of the text up to its end leaves the
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from math import log
 from zlib import crc32
 
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 from reelhouse.llm.words import terms, text_slices
 from reelhouse.session import cut_lineage
 
-_WORD = re.compile(rb" [^ ]+")
 _POLYNOMIAL = 0xEDB88320
 MEASURES = ("n_words", "n_features", "weight")
 
@@ -67,10 +65,12 @@ def shifted(crcs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def run_crcs(texts: list[list[bytes]], longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the CRC-32 of every run of 1 to ``longest`` words, joined by one space."""
     counts = np.array([*map(len, texts)], np.int64)
-    words = _WORD.findall(b" " + b" ".join(b" ".join(text) for text in texts if text))
-    running = np.fromiter(accumulate(words, lambda crc, word: crc32(word, crc), initial=0), np.uint32, len(words) + 1)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-    begins = np.concatenate([[0], ends[:-1]])[: len(words)] + 1  # behind the space
+    words = [*chain.from_iterable(texts)]
+    scan = accumulate(words, lambda crc, word: crc32(word, crc32(b" ", crc)), initial=0)
+    running = np.fromiter(scan, np.uint32, len(words) + 1)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes + 1)
+    begins = ends - sizes
     before = ~running[:-1]
     before = ~(_BYTE[(before ^ ord(" ")) & 255] ^ before >> np.uint32(8))  # the CRC with that space
     owner = np.repeat(np.arange(len(texts)), counts)
