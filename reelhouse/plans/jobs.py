@@ -1,7 +1,7 @@
 """Jobs bound to a folder of source tables.
 
 Each function takes a session and the folder holding the catalogue's tables
-(``title_feed``, ``feed_files``, ``passengers`` as ``<name>.parquet``) and returns the
+(``title_feed``, ``feed_files``, ``passengers``, ``user_ratings`` as ``<name>.parquet``) and returns the
 job's result as a DataFrame; nothing is collected to the driver. Jobs that keep a table take its
 place as an optional argument and return what they stored.
 """
@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import cleaning, estimates, feed_ops, keywords, marts, models, passengers, reports, titles
+from reelhouse.plans import (
+    cleaning,
+    estimates,
+    feed_ops,
+    keywords,
+    marts,
+    models,
+    passengers,
+    ratings,
+    recommendations,
+    reports,
+    titles,
+)
 from reelhouse.session import cut_lineage, scratch_path
 from reelhouse.sources.catalog import read_table
 from reelhouse.sources.lake import write_lake
@@ -398,3 +410,14 @@ def title_recommendations(spark: SparkSession, tables: str) -> DataFrame:
 def daily_trending_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Per feed day, the ten titles whose hours grew most."""
     return titles.daily_trending_titles(titles.daily_title_deltas(title_feed(spark, tables)))
+
+
+def user_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ratings that single users sent."""
+    return read_table(spark, tables, "user_ratings")
+
+
+def user_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten titles per user that they have not rated, and a backtest on their last-rated title."""
+    catalogue = titles.with_title_key(titles.clean_lines(title_feed(spark, tables)).select("title").distinct())
+    return recommendations.user_recommendations(ratings.current_ratings(user_ratings(spark, tables)), catalogue)
