@@ -421,3 +421,8 @@ def user_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten titles per user that they have not rated, and a backtest on their last-rated title."""
     catalogue = titles.with_title_key(titles.clean_lines(title_feed(spark, tables)).select("title").distinct())
     return recommendations.user_recommendations(ratings.current_ratings(user_ratings(spark, tables)), catalogue)
+
+
+def ratings_with_title_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Every user rating with the title's figures as they were known when the user rated."""
+    return ratings.ratings_with_title_state(user_ratings(spark, tables), title_feed(spark, tables))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("title_feed", "feed_files", "passengers")
+TABLES = ("title_feed", "feed_files", "passengers", "user_ratings")
 
 
 def duck(folder: str, sql: str):
