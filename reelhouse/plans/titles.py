@@ -93,6 +93,30 @@ def title_first_last_seen(raw: DataFrame) -> DataFrame:
     )
 
 
+def titled_days(raw: DataFrame) -> DataFrame:
+    """The ``title_key`` and ``feed_day`` of every line with a title, clean or not, once each."""
+    titled = raw.select(present_or_null("title").alias("title"), "feed_day").where(F.col("title").isNotNull()).distinct()
+    return with_title_key(titled).select("title_key", "feed_day").distinct()
+
+
+def vanished_titles(days: DataFrame, silent_days: int = 90) -> DataFrame:
+    """Where titles stopped appearing in the feed: no line on any of the ``silent_days`` days after ``last_seen``.
+
+    ``days`` holds the feed days of each title, repeats allowed. ``alert_day`` is the last of the silent days and
+    never later than the latest feed day; ``returned_on`` is null while the title is still missing.
+    """
+    after = Window.partitionBy("title_key").orderBy("feed_day")
+    gaps = days.distinct().select(
+        "title_key",
+        F.col("feed_day").alias("last_seen"),
+        F.date_add("feed_day", silent_days).alias("alert_day"),
+        F.lead("feed_day").over(after).alias("returned_on"),
+    )
+    latest = days.agg(F.max("feed_day")).first()[0]
+    back_in_time = F.coalesce(F.col("returned_on") <= F.col("alert_day"), F.lit(False))
+    return gaps.where((F.col("alert_day") <= F.lit(latest)) & ~back_in_time)
+
+
 def title_variants(raw: DataFrame) -> DataFrame:
     """Per title_key, every raw spelling it arrives under and how many lines used it."""
     titled = raw.select(present_or_null("title").alias("variant")).where(F.col("variant").isNotNull())
@@ -436,3 +460,11 @@ SELECT feed_day, CAST(position AS INTEGER) AS position, title_key, hours_viewed,
   FROM ({DAILY_TITLE_DELTAS_SQL}) WHERE hours_delta IS NOT NULL)
 WHERE position <= 10
 """
+
+VANISHED_TITLE_ALERTS_SQL = f"""
+SELECT title_key, last_seen, CAST(last_seen + INTERVAL 90 DAY AS DATE) AS alert_day, returned_on FROM (
+  SELECT title_key, feed_day AS last_seen, lead(feed_day) OVER (PARTITION BY title_key ORDER BY feed_day) AS returned_on
+  FROM (SELECT DISTINCT title_key, feed_day FROM ({_TITLED_SQL})))
+WHERE last_seen + INTERVAL 90 DAY <= (SELECT max(feed_day) FROM ({_TITLED_SQL}))
+  AND (returned_on IS NULL OR returned_on > last_seen + INTERVAL 90 DAY)
+"""

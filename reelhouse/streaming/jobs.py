@@ -11,6 +11,9 @@
   and merged into the current-title table; a stored row is replaced only by a later one.
 * ``streaming_top_titles``: each micro-batch's clean rows are stored by release month
   and batch, and only the months it touches are re-ranked and replaced.
+* ``vanished_title_alerts``, ``rating_sessions``: each micro-batch adds what it has seen to a store, in a
+  folder of its own that a replay writes again. The answer is computed from the whole store, so it doesn't
+  matter in which order rows arrive, how late, or where a run stopped.
 
 Feed lines arriving as Parquet files (the daily feed table's layout) are read with
 ``read_feed_stream``; ``max_files_per_trigger`` bounds the size of one micro-batch.
@@ -18,6 +21,8 @@ Feed lines arriving as Parquet files (the daily feed table's layout) are read wi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +31,8 @@ from reelhouse.functions import canonical_token, raw_genre_tokens
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.plans.cleaning import parse_feed
 from reelhouse.plans.marts import top_titles
-from reelhouse.plans.titles import LATEST_ORDER, SNAPSHOT_COLUMNS
+from reelhouse.plans.ratings import rating_sessions as sessions_of
+from reelhouse.plans.titles import LATEST_ORDER, SNAPSHOT_COLUMNS, titled_days, vanished_titles
 from reelhouse.schemas import CLEAN_COLUMNS, feed_csv_schema
 from reelhouse.sources.feed import CSV_READ_OPTIONS
 from reelhouse.sources.partitions import replace_partitions
@@ -193,3 +199,29 @@ def streaming_top_titles(
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)
+
+
+def _store_batches(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], store_root: str, checkpoint: str) -> DataFrame:
+    """Add what ``reduce`` keeps of each micro-batch to the store and return the whole store."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{store_root.rstrip('/')}/batch={batch_id}")
+
+    _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+    return rows.sparkSession.read.parquet(store_root).drop("batch")
+
+
+def vanished_title_alerts(lines: DataFrame, store_root: str, checkpoint: str, silent_days: int = 90) -> DataFrame:
+    """Take in the feed lines that arrived and return the current alerts for titles that left the feed.
+
+    A late line can withdraw an alert or move it. The store holds the feed days of each title.
+    """
+    return vanished_titles(_store_batches(lines, titled_days, store_root, checkpoint), silent_days)
+
+
+def rating_sessions(ratings: DataFrame, store_root: str, checkpoint: str, gap_hours: int = 24) -> DataFrame:
+    """Take in the ratings that arrived and return every user's sessions so far.
+
+    A late rating can extend a session or join two. The store holds the ratings without repeats within a batch.
+    """
+    return sessions_of(_store_batches(ratings, lambda batch: batch.distinct(), store_root, checkpoint), gap_hours)
