@@ -9,12 +9,15 @@ distributed order-statistic operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import present_or_null, title_key
 from reelhouse.operators.medians import upper_median
 from reelhouse.plans.cleaning import CLEAN_TITLES_SQL, PARSED_FEED_SQL
+from reelhouse.plans.titles import titled_days
 from reelhouse.session import cut_lineage
 
 # log2 of the HyperLogLog bucket count; 2^14 buckets give about 0.8% relative error.
@@ -34,6 +37,39 @@ def approx_distinct_titles_by_month(clean: DataFrame) -> DataFrame:
     )
 
 
+TRAILING_SPANS = (1, 7, 28, 365)
+DAY_SUMMARIES = "title_day_summaries"
+
+
+def store_day_summaries(raw: DataFrame, target: str) -> None:
+    """Store one small summary of the titles of each feed day that ``raw`` has lines of.
+
+    A summary is a sketch of at most 16 KB in the day's own folder of table ``title_day_summaries``
+    in folder ``target``. ``raw`` must hold those days whole: theirs are replaced, and others stay as they are.
+    """
+    days = titled_days(raw).groupBy("feed_day").agg(F.hll_sketch_agg("title_key", HLL_LG_K).alias("titles"))
+    writer = days.repartition("feed_day").write.partitionBy("feed_day").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{target.rstrip('/')}/{DAY_SUMMARIES}")
+
+
+def trailing_distinct_titles(spark: SparkSession, target: str, spans: Sequence[int] = TRAILING_SPANS) -> DataFrame:
+    """For each feed day, about how many distinct titles had a line within the last ``spans`` days.
+
+    Only the stored summaries are read, one row per day of the calendar. Their sketches are merged, so
+    a title that appears on several days counts once; the relative error is about 0.8%.
+    """
+    days = spark.read.parquet(f"{target.rstrip('/')}/{DAY_SUMMARIES}")
+    number = F.unix_date("feed_day")
+    recent = [
+        F.hll_sketch_estimate(F.hll_union_agg("titles").over(Window.orderBy(number).rangeBetween(1 - span, 0))).alias(str(span))
+        for span in spans
+    ]
+    merged = days.select("feed_day", *recent)
+    return merged.unpivot("feed_day", [str(span) for span in spans], "span_days", "titles_estimate").select(
+        "feed_day", F.col("span_days").cast("int").alias("span_days"), "titles_estimate"
+    )
+
+
 def approx_hours_quantiles_by_month(clean: DataFrame) -> DataFrame:
     """Per release month: present hours count and approximate 50th/90th/99th percentiles."""
     present = clean.where(F.col("hours_viewed").isNotNull())

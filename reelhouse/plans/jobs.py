@@ -8,6 +8,8 @@ place as an optional argument and return what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ from reelhouse.plans import (
     estimates,
     feed_ops,
     keywords,
+    levels,
     marts,
     models,
     passengers,
     ratings,
     recommendations,
     reports,
+    search,
     titles,
 )
 from reelhouse.session import cut_lineage, scratch_path
@@ -426,3 +430,27 @@ def user_recommendations(spark: SparkSession, tables: str) -> DataFrame:
 def ratings_with_title_state(spark: SparkSession, tables: str) -> DataFrame:
     """Every user rating with the title's figures as they were known when the user rated."""
     return ratings.ratings_with_title_state(user_ratings(spark, tables), title_feed(spark, tables))
+
+
+SEARCHES = ("harbour", "Lantern signal!", "chases the hidden beacon")
+
+
+def description_search(
+    spark: SparkSession, tables: str, queries: Sequence[str] = SEARCHES, warehouse: str | None = None
+) -> DataFrame:
+    """Best ten titles for each free-text query, answered from a word index that this run stores."""
+    target = warehouse or scratch_path(spark, "warehouse")
+    search.build_word_index(_snapshot(spark, tables), target)
+    return search.search_descriptions(spark, target, queries)
+
+
+def hours_level_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed days on which a title's reported hours jump to another level, and back."""
+    return levels.hours_level_breaks(titles.daily_title_deltas(title_feed(spark, tables)))
+
+
+def trailing_distinct_titles(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Estimated distinct titles over the last 1, 7, 28 and 365 days, from stored daily summaries."""
+    target = warehouse or scratch_path(spark, "warehouse")
+    estimates.store_day_summaries(title_feed(spark, tables), target)
+    return estimates.trailing_distinct_titles(spark, target)
