@@ -28,8 +28,8 @@ def _parser() -> argparse.ArgumentParser:
 
     ing = sub.add_parser("ingest", help="clean delivered feed CSVs into the lake")
     ing.add_argument("--feed", required=True, help="landing folder or file of feed CSVs")
-    ing.add_argument("--lake", required=True, help="lake root")
-    ing.add_argument("--replace", action="store_true", help="replace the release months present instead of appending")
+    ing.add_argument("--lake", required=True, help="lake folder or catalog table")
+    ing.add_argument("--replace", action="store_true", help="replace the release months present in a catalog table instead of appending")
     ing.add_argument("--quarantine", help="target folder for the rejected-lines table")
     ing.add_argument("--single-line", action="store_true", help="feed has no embedded newlines; split large files")
 
@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
 
     com = sub.add_parser("compact", help="merge the small files of each release month of the lake")
-    com.add_argument("--lake", required=True)
+    com.add_argument("--lake", required=True, help="catalog table of the lake")
 
     st = sub.add_parser("stream-ingest", help="ingest newly landed feed files once, then stop")
     st.add_argument("--landing", required=True)

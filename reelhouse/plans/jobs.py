@@ -32,7 +32,7 @@ from reelhouse.session import cut_lineage, scratch_path
 from reelhouse.sources.catalog import read_table
 from reelhouse.sources.lake import write_lake
 from reelhouse.sources.tables import read_written_table, write_table
-from reelhouse.streaming.keyed_tables import read_keyed_table
+from reelhouse.sources.stored import read_stored
 
 
 def title_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -274,12 +274,12 @@ RERANK_CUTOFF = "2024-06-01"
 def latest_title_snapshot(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
     """One current row per title key; a late line never replaces a newer feed day.
 
-    The lines are merged into the table in folder ``stored``, by default a new one.
+    The lines are merged into catalog table ``stored``, by default into a new one in the scratch folder.
     """
-    root = stored or scratch_path(spark, "current-titles")
-    titles.merge_snapshot_table(spark, title_feed(spark, tables), root)
-    found = read_keyed_table(spark, root)
-    return (found if found is not None else _snapshot(spark, tables)).select(*titles.SNAPSHOT_COLUMNS)
+    if stored is None:
+        return _published(spark, _snapshot(spark, tables), "current_titles", None)
+    titles.merge_snapshot_table(spark, title_feed(spark, tables), stored)
+    return read_stored(spark, stored)
 
 
 def title_first_last_seen(spark: SparkSession, tables: str) -> DataFrame:
@@ -305,12 +305,12 @@ def hours_regressions(spark: SparkSession, tables: str) -> DataFrame:
 def title_history_versions(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
     """Versioned history of availability, release date, genre and rating.
 
-    The lines are merged into the history in folder ``stored``, by default a new one.
+    The lines are merged into catalog table ``stored``, by default into a new one in the scratch folder.
     """
-    root = stored or scratch_path(spark, "title-history")
-    titles.merge_history(spark, title_feed(spark, tables), root)
-    found = read_keyed_table(spark, root)
-    return (found if found is not None else titles.title_history_versions(title_feed(spark, tables))).select(*titles.HISTORY_COLUMNS)
+    if stored is None:
+        return _published(spark, titles.title_history_versions(title_feed(spark, tables)), "title_history", None)
+    titles.merge_history(spark, title_feed(spark, tables), stored)
+    return read_stored(spark, stored)
 
 
 def series_season_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -328,12 +328,15 @@ def rerank_changed_months(
 ) -> DataFrame:
     """Ranks recomputed only for the release months that feed days after ``cutoff`` touch.
 
-    Those months, and no others, are replaced in the ranked table in folder ``stored``, by
-    default a new one.
+    Those months, and no others, are replaced in catalog table ``stored``, by default a new one in
+    the scratch folder.
     """
     raw = title_feed(spark, tables)
     new_rows = cleaning.clean_titles(raw.where(F.col("feed_day") > F.lit(cutoff).cast("date")))
-    return titles.refresh_ranked_months(clean_feed(spark, tables), new_rows, stored or scratch_path(spark, "ranked"))
+    ranked = _published(spark, titles.changed_month_ranks(clean_feed(spark, tables), new_rows), "changed_months", None)
+    if stored is not None:
+        titles.replace_ranked_months(ranked, stored)
+    return ranked
 
 
 def _snapshot(spark: SparkSession, tables: str) -> DataFrame:

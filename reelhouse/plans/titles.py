@@ -17,8 +17,7 @@ from reelhouse.operators.latest import latest_per_key
 from reelhouse.operators.ranking import OrderKey, dense_rank_within
 from reelhouse.plans.cleaning import PARSED_FEED_SQL, parse_feed
 from reelhouse.session import cut_lineage
-from reelhouse.sources.partitions import finish_replacement, replace_partitions
-from reelhouse.streaming.keyed_tables import BUCKET, DEFAULT_BUCKETS, merge_into_keyed_table, read_keyed_table
+from reelhouse.sources.stored import read_stored, replace_partitions, replace_table
 
 LATEST_ORDER = ("feed_day", "arrived_at", "line_id")
 
@@ -241,29 +240,26 @@ def versions_of_lines(lines: DataFrame, prior: DataFrame | None = None) -> DataF
     )
 
 
-def merge_history(
-    spark: SparkSession, new_lines: DataFrame, history_root: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge feed lines into the stored history at ``history_root``, in any order, also repeatedly.
+def merge_history(spark: SparkSession, new_lines: DataFrame, table: str) -> None:
+    """Merge feed lines into the history in catalog table ``table``, in any order, also repeatedly.
 
     The table always equals ``title_history_versions`` over all lines merged so far. A late line
-    can fall between two lines of one stored version, so the narrow lines are kept too, in a folder
-    beside the table. Each merge adds files in order of feed day; the next one reads those that
+    can fall between two lines of one stored version, so the narrow lines are kept too, in table
+    ``<table>_lines``. Each merge adds files in order of feed day; the next one reads those that
     reach its own first feed day (the others are skipped by their statistics) and
     rebuilds only the versions that its titles start since then. A merge that stopped halfway is
-    repaired by merging the same lines again. ``buckets`` is fixed for the life of the table.
+    repaired by merging the same lines again.
     """
     lines = cut_lineage(history_lines(new_lines))
     first = lines.agg(F.min("feed_day")).first()[0]
     if first is None:
         return
-    lines_root = f"{history_root.rstrip('/')}_lines"
-    lines.repartitionByRange("feed_day", "line_id").write.mode("append").parquet(lines_root)
+    lines.repartitionByRange("feed_day", "line_id").write.mode("append").saveAsTable(f"{table}_lines")
 
-    finish_replacement(spark, history_root, [BUCKET])
     titles = lines.select("title_key").distinct()
-    since = spark.read.parquet(lines_root).where(F.col("feed_day") >= first).join(titles, "title_key", "left_semi")
-    stored = read_keyed_table(spark, history_root)
+    known = read_stored(spark, f"{table}_lines")
+    since = known.where(F.col("feed_day") >= first).join(titles, "title_key", "left_semi")
+    stored = read_stored(spark, table)
     if stored is None:
         versions = versions_of_lines(since)
     else:
@@ -280,24 +276,24 @@ def merge_history(
                 "is_current": is_last & F.col("__end").isNull(),
             }
         )
-        versions = fresh.unionByName(kept.select(*HISTORY_COLUMNS))
+        others = stored.join(titles, "title_key", "left_anti")
+        versions = fresh.unionByName(kept.select(*HISTORY_COLUMNS)).unionByName(others)
+    replace_table(versions.select(*HISTORY_COLUMNS), table)
 
-    def replace_titles(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(titles, "title_key", "left_anti").unionByName(new)
 
-    merge_into_keyed_table(spark, versions.select(*HISTORY_COLUMNS), history_root, ["title_key"], replace_titles, buckets)
-
-
-def merge_snapshot_table(spark, new_lines: DataFrame, table_root: str) -> None:
+def merge_snapshot_table(spark: SparkSession, new_lines: DataFrame, table: str) -> None:
     """Upsert feed lines into the current-title table; a stored row yields only to a later line."""
-    from reelhouse.streaming.jobs import merge_latest_titles
-
-    merge_latest_titles(spark, new_lines, table_root)
+    current = latest_title_snapshot(new_lines)
+    stored = read_stored(spark, table)
+    if stored is not None:
+        payload = [c for c in SNAPSHOT_COLUMNS if c not in ("title_key", *LATEST_ORDER)]
+        current = latest_per_key(stored.unionByName(current), ["title_key"], LATEST_ORDER, payload=payload)
+    replace_table(current.select(*SNAPSHOT_COLUMNS), table)
 
 
-def replace_ranked_months(ranked: DataFrame, table_root: str) -> None:
-    """Replace the release-month partitions of a ranked table that ``ranked`` holds."""
-    replace_partitions(ranked.hint("rebalance", "year", "month"), table_root, ["year", "month"])
+def replace_ranked_months(ranked: DataFrame, table: str) -> None:
+    """Replace the release-month partitions of a ranked catalog table that ``ranked`` holds."""
+    replace_partitions(ranked.hint("rebalance", "year", "month"), table, ["year", "month"])
 
 
 SERIES_SUFFIX = r"^(.*): (season \d+|limited series)$"
@@ -326,21 +322,17 @@ def ranked_latest_titles(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def refresh_ranked_months(clean: DataFrame, new_rows: DataFrame, table_root: str) -> DataFrame:
-    """Rank every release month that ``new_rows`` touch again and replace it in the ranked table.
+def changed_month_ranks(clean: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The ranks of every release month that ``new_rows`` touch.
 
-    Returns the replaced rows. There are few release months, so the touched ones are named in the
-    filters: the other month folders of a lake or of the table are not read.
+    There are few release months, so the touched ones are named in the
+    filters: the other month folders of a lake are not read.
     """
     from reelhouse.plans.marts import ranked_titles
 
     month = F.col("year") * 12 + F.col("month")
     touched = [r[0] for r in new_rows.select(month).distinct().collect()]
-    ranked = ranked_titles(clean.where(month.isin(touched)), ordered=False)
-    if touched:
-        replace_ranked_months(ranked, table_root)
-        ranked = clean.sparkSession.read.parquet(table_root).where(month.isin(touched)).select(ranked.columns)
-    return ranked
+    return ranked_titles(clean.where(month.isin(touched)), ordered=False)
 
 
 # ----------------------------------------------------------------------------------

@@ -5,7 +5,7 @@
   batch writes into a streaming sink's folder are invisible to readers of that sink.
 * ``running_genre_counts``, ``running_file_audit``, ``hourly_arrival_counts``: stateful
   aggregations (state kept in the checkpoint) whose updated groups are merged into
-  keyed tables after each micro-batch. No watermark is set: any release month or hour
+  catalog tables after each micro-batch. No watermark is set: any release month or hour
   may still receive lines, and no line may be dropped as late.
 * ``latest_title_upsert``: each micro-batch is reduced to the latest line per title key
   and merged into the current-title table; a stored row is replaced only by a later one.
@@ -32,11 +32,10 @@ from reelhouse.operators.latest import latest_per_key
 from reelhouse.plans.cleaning import parse_feed
 from reelhouse.plans.marts import top_titles
 from reelhouse.plans.ratings import rating_sessions as sessions_of
-from reelhouse.plans.titles import LATEST_ORDER, SNAPSHOT_COLUMNS, titled_days, vanished_titles
+from reelhouse.plans.titles import merge_snapshot_table, titled_days, vanished_titles
 from reelhouse.schemas import CLEAN_COLUMNS, feed_csv_schema
 from reelhouse.sources.feed import CSV_READ_OPTIONS
-from reelhouse.sources.partitions import replace_partitions
-from reelhouse.streaming.keyed_tables import merge_into_keyed_table
+from reelhouse.sources.stored import read_stored, replace_partitions, replace_table
 
 
 def _run(writer, available_now: bool = True):
@@ -66,8 +65,8 @@ def incremental_feed_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     clean = parse_feed(reader.csv(landing)).where("clean").select(*CLEAN_COLUMNS)
-    writer = (
-        clean.writeStream.format("parquet")
+    writer = (  # a file for each month and micro-batch, not one from every task
+        clean.repartition("year", "month").writeStream.format("parquet")
         .partitionBy("year", "month")
         .option("checkpointLocation", checkpoint)
         .option("path", lake_root)
@@ -86,39 +85,40 @@ def read_feed_stream(
     return reader.parquet(source)
 
 
-def _merge_totals(table_root: str, keys: list[str]):
+def _merge_totals(table: str, keys: list[str]):
     """foreachBatch sink: updated aggregate rows replace the stored rows of their keys."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        def newest_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
+        stored = read_stored(batch.sparkSession, table)
+        if stored is not None:
             # updated totals only grow, so the larger row is the newer one
-            payload = [c for c in new.columns if c not in keys]
-            return latest_per_key(stored.unionByName(new), keys, [payload[0]], payload=payload[1:])
-
-        merge_into_keyed_table(batch.sparkSession, batch, table_root, keys, newest_wins)
+            payload = [c for c in batch.columns if c not in keys]
+            both = stored.unionByName(batch)
+            batch = latest_per_key(both, keys, [payload[0]], payload=payload[1:]).select(*batch.columns)
+        replace_table(batch, table)
 
     return sink
 
 
-def _run_aggregate(agg: DataFrame, table_root: str, keys: list[str], checkpoint: str, available_now: bool):
+def _run_aggregate(agg: DataFrame, table: str, keys: list[str], checkpoint: str, available_now: bool):
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_totals(table_root, keys))
+        .foreachBatch(_merge_totals(table, keys))
     )
     return _run(writer, available_now)
 
 
-def running_genre_counts(lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
-    """Clean rows per trimmed genre, kept current in a keyed table."""
+def running_genre_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Clean rows per trimmed genre, kept current in a catalog table."""
     clean = parse_feed(lines).where("clean")
     tokens = F.array_distinct(F.filter(F.transform(raw_genre_tokens("genre"), canonical_token), lambda t: t != ""))
     genres = clean.select(F.explode(tokens).alias("genre_type"))
     agg = genres.groupBy("genre_type").agg(F.count(F.lit(1)).alias("rows"))
-    return _run_aggregate(agg, table_root, ["genre_type"], checkpoint, available_now)
+    return _run_aggregate(agg, table, ["genre_type"], checkpoint, available_now)
 
 
-def running_file_audit(lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
+def running_file_audit(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Per delivered file: lines, clean lines, quarantined lines and the last arrival."""
     parsed = parse_feed(lines, keep=("feed_file", "arrived_at"))
     agg = parsed.groupBy("feed_file").agg(
@@ -127,10 +127,10 @@ def running_file_audit(lines: DataFrame, table_root: str, checkpoint: str, avail
         F.count_if(~F.col("clean")).alias("quarantined"),
         F.max("arrived_at").alias("last_arrival"),
     )
-    return _run_aggregate(agg, table_root, ["feed_file"], checkpoint, available_now)
+    return _run_aggregate(agg, table, ["feed_file"], checkpoint, available_now)
 
 
-def hourly_arrival_counts(lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
+def hourly_arrival_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Lines and late lines per one-hour tumbling window of arrival time."""
     late = F.to_date("arrived_at") > F.col("feed_day")
     agg = (
@@ -138,64 +138,39 @@ def hourly_arrival_counts(lines: DataFrame, table_root: str, checkpoint: str, av
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
         .select(F.col("w.start").alias("window_start"), "lines", "late_lines")
     )
-    return _run_aggregate(agg, table_root, ["window_start"], checkpoint, available_now)
-
-
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """Clean lines with a title reduced to the latest one per title key (snapshot columns).
-
-    Same plan as the batch snapshot: winners are found from the ordering columns and
-    only the winning lines carry their long text into the merge.
-    """
-    from reelhouse.plans.titles import latest_title_snapshot
+    return _run_aggregate(agg, table, ["window_start"], checkpoint, available_now)
 
-    return latest_title_snapshot(lines)
 
-
-def _later_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-    payload = [c for c in SNAPSHOT_COLUMNS if c not in ("title_key", *LATEST_ORDER)]
-    both = stored.unionByName(new)
-    return latest_per_key(both, ["title_key"], LATEST_ORDER, payload=payload).select(*SNAPSHOT_COLUMNS)
-
-
-def merge_latest_titles(spark: SparkSession, lines: DataFrame, table_root: str) -> None:
-    """Batch upsert: merge feed lines into the current-title table (later line wins)."""
-    merge_into_keyed_table(spark, latest_lines(lines), table_root, ["title_key"], _later_wins)
-
-
-def latest_title_upsert(lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
+def latest_title_upsert(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Streaming upsert of feed lines into the current-title table."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_titles(batch.sparkSession, batch, table_root)
+        merge_snapshot_table(batch.sparkSession, batch, table)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)
 
 
-def streaming_top_titles(
-    lines: DataFrame, store_root: str, table_root: str, checkpoint: str, available_now: bool = True
-):
+def streaming_top_titles(lines: DataFrame, store_root: str, table: str, checkpoint: str, available_now: bool = True):
     """Keep the monthly top-three table current as lines stream in.
 
-    Clean rows of a batch are written under (year, month, batch_id) folders, so a replay
-    of the batch rewrites its own folders instead of adding copies. The months it
-    touches are re-ranked from the store and replace their partitions of the top table.
+    The ranking columns of a batch's clean rows are stored in a folder of its own by release month, so
+    a replay writes them again instead of adding copies. The months that it touches are ranked again
+    from the store and replaced in catalog table ``table``.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clean = parse_feed(batch).where("clean").select(*CLEAN_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        clean = clean.persist()
+        spark, own = batch.sparkSession, f"{store_root.rstrip('/')}/batch={batch_id}"
+        rows = parse_feed(batch).where("clean").select("title", "number_of_ratings", "rating", "year", "month")
+        rows.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(own)
         month = F.col("year") * 12 + F.col("month")
-        touched = [r[0] for r in clean.select(month).distinct().collect()]
+        touched = [r[0] for r in spark.read.schema(rows.schema).parquet(own).select(month).distinct().collect()]
         if touched:
-            replace_partitions(clean.hint("rebalance", "year", "month"), store_root, ["year", "month", "batch_id"])
             # literal months: the scan skips the folders of all others
-            stored = spark.read.parquet(store_root).where(month.isin(touched)).drop("batch_id")
-            top = top_titles(stored).hint("rebalance", "yearandmonth")
-            replace_partitions(top, table_root, ["yearandmonth"])
-        clean.unpersist()
+            top = top_titles(spark.read.schema(rows.schema).parquet(store_root).where(month.isin(touched)))
+            of_month = F.split("yearandmonth", "/")
+            dated = top.withColumns({"year": of_month[0].cast("int"), "month": of_month[1].cast("int")})
+            replace_partitions(dated.hint("rebalance", "year", "month"), table, ["year", "month"])
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,6 +52,14 @@ def tables() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture()
+def schema(spark, scratch) -> str:
+    """A schema of the catalog for the tables of one test."""
+    name = f"case_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {name} LOCATION '{scratch}/{name}'")
+    return name
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="reelhouse-case-")

@@ -87,9 +87,9 @@ def test_latest_per_key_picks_greatest_order(spark):
 
 
 def test_ranking_plan_has_no_python(spark, tables):
-    from reelhouse.plans import jobs
+    from reelhouse.plans import jobs, marts
 
-    plan = jobs.top_titles(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    plan = marts.top_titles(jobs.clean_feed(spark, tables))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("FileScan") == 1 and "WindowGroupLimit" in plan
 

@@ -1,6 +1,6 @@
 """Physical plans: pruning, pushdown, top-n limits and where Python runs."""
 
-from reelhouse.plans import jobs
+from reelhouse.plans import jobs, marts, titles
 
 
 def _plan(df) -> str:
@@ -26,21 +26,22 @@ def _scanned_columns(df) -> list[list[str]]:
 
 
 def test_marts_never_read_long_text_columns(spark, tables):
-    for job in (jobs.ranked_titles, jobs.top_titles, jobs.title_genres):
-        scans = _scanned_columns(job(spark, tables))
-        assert scans
+    clean = jobs.clean_feed(spark, tables)
+    for mart in marts.build_marts(clean).values():
+        scans = _scanned_columns(mart)
+        assert any("title" in cols for cols in scans)
         for cols in scans:
             assert "description" not in cols and "key_words" not in cols
 
 
 def test_top_titles_limits_ranks_before_the_shuffle(spark, tables):
-    plan = jobs.top_titles(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    plan = marts.top_titles(jobs.clean_feed(spark, tables))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
 
 
 def test_title_keys_are_computed_after_aggregation(spark, tables):
-    plan = jobs.latest_title_snapshot(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    plan = titles.latest_title_snapshot(jobs.title_feed(spark, tables))._jdf.queryExecution().sparkPlan().toString()
     lines = plan.split("\n")
     python_at = [i for i, line in enumerate(lines) if "ArrowEvalPython" in line]
     assert python_at

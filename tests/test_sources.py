@@ -78,16 +78,20 @@ def test_ranked_csv_round_trip(spark, small_tables, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, ranked.collect()), key=repr)
 
 
-def test_lake_append_and_replace_partitions(spark, small_tables, scratch):
+def test_lake_append_and_replace_partitions(spark, small_tables, scratch, schema):
     clean = jobs.clean_titles(spark, small_tables)
     lake = os.path.join(scratch, "lake")
     write_lake(clean, lake)
     write_lake(clean, lake)
     assert read_lake(spark, lake).count() == 2 * clean.count()
-    other = os.path.join(scratch, "lake2")
+    other = f"{schema}.lake"
     write_lake(clean, other, mode="replace_partitions")
     write_lake(clean.where("year = 2023"), other, mode="replace_partitions")
     assert read_lake(spark, other).count() == clean.count()
+    write_lake(clean, other)
+    assert read_lake(spark, other).count() == 2 * clean.count()
+    with pytest.raises(ValueError, match="catalog table"):
+        write_lake(clean, lake, mode="replace_partitions")
     month = read_lake_month(spark, lake, 2023, 3)
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import cleaning, jobs, marts, titles
 from reelhouse.sources.lake import read_lake
-from reelhouse.streaming.keyed_tables import read_table_rows
+from reelhouse.sources.stored import read_stored
 from tests.oracle import assert_same
 
 
@@ -30,24 +30,24 @@ def test_rejected_lines_are_stored_and_clean_ones_go_to_the_lake(spark, small_ta
     assert rejected.count() + read_lake(spark, lake).count() == jobs.title_feed(spark, small_tables).count()
 
 
-def test_merging_the_same_lines_again_changes_nothing(spark, small_tables, scratch):
-    for job, columns, sql in (
-        (jobs.latest_title_snapshot, titles.SNAPSHOT_COLUMNS, titles.LATEST_TITLE_SNAPSHOT_SQL),
-        (jobs.title_history_versions, titles.HISTORY_COLUMNS, titles.TITLE_HISTORY_VERSIONS_SQL),
+def test_merging_the_same_lines_again_changes_nothing(spark, small_tables, schema):
+    for job, sql in (
+        (jobs.latest_title_snapshot, titles.LATEST_TITLE_SNAPSHOT_SQL),
+        (jobs.title_history_versions, titles.TITLE_HISTORY_VERSIONS_SQL),
     ):
-        table = f"{scratch}/{job.__name__}"
+        table = f"{schema}.{job.__name__}"
         for _ in range(2):
             job(spark, small_tables, stored=table)
-            assert assert_same(read_table_rows(spark, table).select(*columns), small_tables, sql) > 0
+            assert assert_same(read_stored(spark, table), small_tables, sql) > 0
 
 
-def test_only_touched_months_are_replaced(spark, tables, scratch):
-    table = f"{scratch}/ranked"
+def test_only_touched_months_are_replaced(spark, tables, schema):
+    table = f"{schema}.ranked"
     stale = marts.ranked_titles(jobs.clean_feed(spark, tables), ordered=False).withColumn("rank", F.lit(-1))
     titles.replace_ranked_months(stale, table)
     touched = jobs.rerank_changed_months(spark, tables, stored=table)
     months = {(r[0], r[1]) for r in touched.select("year", "month").distinct().collect()}
-    ranks = {(r[0], r[1]): r[2] for r in spark.read.parquet(table).groupBy("year", "month").agg(F.min("rank")).collect()}
+    ranks = {(r[0], r[1]): r[2] for r in spark.table(table).groupBy("year", "month").agg(F.min("rank")).collect()}
     assert months and all(rank == (1 if month in months else -1) for month, rank in ranks.items())
     assert len(ranks) > len(months)
 

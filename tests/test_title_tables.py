@@ -1,34 +1,33 @@
 """Stored title tables: merges in feed-day order equal the one-shot results."""
 
 import os
-import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import jobs, titles
-from reelhouse.streaming.keyed_tables import read_table_rows
+from reelhouse.sources.stored import read_stored, replace_partitions, replace_table
 
 
 def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_history_merged_by_feed_day_equals_full_history(spark, tables, scratch):
+def test_history_merged_by_feed_day_equals_full_history(spark, tables, schema):
     feed = jobs.title_feed(spark, tables)
-    root = os.path.join(scratch, "history")
+    table = f"{schema}.history"
     cuts = ["2023-09-01", "2024-01-01"]
-    titles.merge_history(spark, feed.where(F.col("feed_day") < cuts[0]), root)
-    titles.merge_history(spark, feed.where((F.col("feed_day") >= cuts[0]) & (F.col("feed_day") < cuts[1])), root)
-    titles.merge_history(spark, feed.where(F.col("feed_day") >= cuts[1]), root)
-    got = read_table_rows(spark, root).select(*titles.HISTORY_COLUMNS)
+    titles.merge_history(spark, feed.where(F.col("feed_day") < cuts[0]), table)
+    titles.merge_history(spark, feed.where((F.col("feed_day") >= cuts[0]) & (F.col("feed_day") < cuts[1])), table)
+    titles.merge_history(spark, feed.where(F.col("feed_day") >= cuts[1]), table)
+    got = read_stored(spark, table)
     assert _bag(got) == _bag(jobs.title_history_versions(spark, tables))
 
 
-def test_history_accepts_late_lines_and_repeated_merges(spark, tables, scratch):
+def test_history_accepts_late_lines_and_repeated_merges(spark, tables, schema):
     feed = jobs.title_feed(spark, tables)
-    root = os.path.join(scratch, "history")
+    table = f"{schema}.history"
     arrivals = feed.selectExpr("percentile_approx(cast(arrived_at as timestamp), array(0.2, 0.4, 0.6, 0.8))").first()[0]
     edges = [None, *arrivals, None]
     batches = [
@@ -36,32 +35,32 @@ def test_history_accepts_late_lines_and_repeated_merges(spark, tables, scratch):
         for lo, hi in zip(edges, edges[1:])
     ]
     for step in (0, 1, 4, 2, 2, 3, 2):
-        titles.merge_history(spark, batches[step], root, buckets=4)
-    got = read_table_rows(spark, root).select(*titles.HISTORY_COLUMNS)
+        titles.merge_history(spark, batches[step], table)
+    got = read_stored(spark, table)
     assert _bag(got) == _bag(jobs.title_history_versions(spark, tables))
 
 
-def test_snapshot_merge_in_any_order_and_rerun(spark, tables, scratch):
+def test_snapshot_merge_in_any_order_and_rerun(spark, tables, schema):
     feed = jobs.title_feed(spark, tables)
-    root = os.path.join(scratch, "snapshot")
+    table = f"{schema}.snapshot"
     late_first = F.col("feed_day") >= "2024-01-01"
-    titles.merge_snapshot_table(spark, feed.where(late_first), root)
-    titles.merge_snapshot_table(spark, feed.where(~late_first), root)
-    titles.merge_snapshot_table(spark, feed, root)
-    got = read_table_rows(spark, root).select(*titles.SNAPSHOT_COLUMNS)
+    titles.merge_snapshot_table(spark, feed.where(late_first), table)
+    titles.merge_snapshot_table(spark, feed.where(~late_first), table)
+    titles.merge_snapshot_table(spark, feed, table)
+    got = read_stored(spark, table)
     assert _bag(got) == _bag(jobs.latest_title_snapshot(spark, tables))
 
 
-def test_replace_ranked_months_only_touches_new_months(spark, tables, scratch):
+def test_replace_ranked_months_only_touches_new_months(spark, tables, schema):
     from reelhouse.plans import marts
 
-    root = os.path.join(scratch, "ranked")
+    table = f"{schema}.ranked"
     clean = jobs.clean_titles(spark, tables)
-    titles.replace_ranked_months(marts.ranked_titles(clean, ordered=False), root)
-    before = _bag(spark.read.parquet(root).where("NOT (year = 2023 AND month = 3)").select("title", "year", "month", "rank"))
+    titles.replace_ranked_months(marts.ranked_titles(clean, ordered=False), table)
+    before = _bag(spark.table(table).where("NOT (year = 2023 AND month = 3)").select("title", "year", "month", "rank"))
     touched = jobs.rerank_changed_months(spark, tables)
-    titles.replace_ranked_months(touched, root)
-    after = spark.read.parquet(root)
+    titles.replace_ranked_months(touched, table)
+    after = spark.table(table)
     assert _bag(after.select("title", "year", "month", "rank")) == _bag(
         marts.ranked_titles(clean, ordered=False).select("title", "year", "month", "rank")
     )
@@ -77,47 +76,56 @@ def test_quarantine_table_holds_rejected_lines(spark, tables, scratch):
     assert stored.count() + jobs.clean_titles(spark, tables).count() == feed.count()
 
 
-def test_publish_by_month_then_replace_touched_months(spark, tables, scratch):
+def test_publish_by_month_then_replace_touched_months(spark, tables, scratch, schema):
     from reelhouse.plans import marts
     from reelhouse.sources.lake import write_lake
 
-    lake, target = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    lake, ranked = os.path.join(scratch, "lake"), f"{schema}.ranked_titles"
     clean = jobs.clean_titles(spark, tables)
     write_lake(clean, lake)
-    marts.publish_marts(spark, lake, target, ranked_by_month=True)
-    ranked_root = os.path.join(target, "ranked_titles")
-    titles.replace_ranked_months(jobs.rerank_changed_months(spark, tables), ranked_root)
+    marts.publish_marts(spark, lake, schema, ranked_by_month=True)
+    titles.replace_ranked_months(jobs.rerank_changed_months(spark, tables), ranked)
     cols = ["title", "year", "month", "yearandmonth", "rank", "number_of_ratings", "rating"]
-    assert _bag(spark.read.parquet(ranked_root).select(*cols)) == _bag(jobs.ranked_titles(spark, tables).select(*cols))
+    assert _bag(spark.table(ranked).select(*cols)) == _bag(jobs.ranked_titles(spark, tables).select(*cols))
 
 
-def test_a_replacement_that_stopped_halfway_is_finished(spark, scratch):
-    from reelhouse.sources import partitions
+def test_readers_never_see_a_write_that_stopped(spark, schema):
+    table = f"{schema}.parts"
+    replace_partitions(spark.range(6).selectExpr("id", "id % 3 AS part"), table, ["part"])
+    reader = spark.table(table)
+    failing = spark.range(10, 12).selectExpr("if(id = 11, raise_error('stopped here'), id) AS id", "0 AS part")
+    with pytest.raises(Exception, match="stopped here"):
+        replace_partitions(failing, table, ["part"])
+    assert reader.count() == 6
+    grown = spark.table(table).where("part = 1").selectExpr("id + 100 AS id", "part")  # reads what it replaces
+    replace_partitions(grown.union(spark.range(1).selectExpr("id", "7 AS part")), table, ["part"])
+    assert sorted(tuple(r) for r in read_stored(spark, table).collect()) == [(0, 0), (0, 7), (2, 2), (3, 0), (5, 2), (101, 1), (104, 1)]
+    replace_partitions(spark.range(0).selectExpr("id", "id AS part"), table, ["part"])
+    assert read_stored(spark, table).count() == 7
 
-    root = os.path.join(scratch, "table")
-    partitions.replace_partitions(spark.range(6).selectExpr("id", "id % 3 AS part"), root, ["part"])
-    # the state a stopped job leaves: new rows staged and complete, one old partition gone
-    staged = os.path.join(root + "_staged", "stopped")
-    spark.range(10, 12).selectExpr("id", "id % 3 AS part").write.partitionBy("part").parquet(staged)
-    partitions._mark(spark, staged, partitions.COMPLETE)
-    shutil.rmtree(os.path.join(root, "part=1"))
-    partitions.replace_partitions(spark.range(20, 21).selectExpr("id", "0 AS part"), root, ["part"])
-    assert sorted(tuple(r) for r in spark.read.parquet(root).select("part", "id").collect()) == [(0, 20), (1, 10), (2, 11)]
 
+def test_a_table_is_replaced_from_its_own_rows(spark, schema):
+    table = f"{schema}.whole"
+    assert read_stored(spark, table) is None
+    for _ in range(3):
+        stored = read_stored(spark, table)
+        replace_table(spark.range(2) if stored is None else stored.union(stored), table)
+    assert read_stored(spark, table).count() == 8
 
-def test_compaction_keeps_rows_and_then_rests(spark, scratch):
-    from reelhouse.sources.lake import compact_lake, read_lake
 
-    root = os.path.join(scratch, "lake")
+def test_compaction_keeps_rows_and_then_rests(spark, schema):
+    from reelhouse.sources.lake import compact_lake, read_lake, write_lake
+
+    table = f"{schema}.lake"
     for load in range(3):
         rows = spark.range(4).selectExpr("id", f"{load} AS load", "2023 AS year", "cast(id % 2 AS int) + 1 AS month")
-        rows.write.partitionBy("year", "month").mode("append").parquet(root)
-    before = _bag(read_lake(spark, root))
-    assert {r["files_after"] for r in compact_lake(spark, root).collect()} == {1}
-    files = set(read_lake(spark, root).inputFiles())
-    compact_lake(spark, root)
-    assert set(read_lake(spark, root).inputFiles()) == files and len(files) == 2
-    assert _bag(read_lake(spark, root)) == before
+        write_lake(rows, table)
+    before = _bag(read_lake(spark, table))
+    assert {r["files_after"] for r in compact_lake(spark, table).collect()} == {1}
+    files = set(read_lake(spark, table).inputFiles())
+    compact_lake(spark, table)
+    assert set(read_lake(spark, table).inputFiles()) == files and len(files) == 2
+    assert _bag(read_lake(spark, table)) == before
 
 
 def test_marts_are_published_into_a_schema(spark, small_tables, scratch):
