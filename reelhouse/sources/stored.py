@@ -57,8 +57,14 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -
         _create(df, table, f"{folder}_unpartitioned", partition_by)
     # with a given schema, a folder without any rows can be read, too
     written = spark.read.schema(df.select(*partition_by).schema).parquet(folder).distinct().collect()
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = []
     for row in written:
         values = [f"{name}={row[name]}" for name in partition_by]
-        part, place = ", ".join(values), f"LOCATION '{folder}/{'/'.join(values)}'"
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({part}) {place}")
-        spark.sql(f"ALTER TABLE {table} PARTITION ({part}) SET {place}")
+        part, place = f"PARTITION ({', '.join(values)})", f"LOCATION '{folder}/{'/'.join(values)}'"
+        if "/".join(values) in known:
+            spark.sql(f"ALTER TABLE {table} {part} SET {place}")
+        else:
+            added.append(f"{part} {place}")
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")

@@ -9,8 +9,8 @@
   may still receive lines, and no line may be dropped as late.
 * ``latest_title_upsert``: each micro-batch is reduced to the latest line per title key
   and merged into the current-title table; a stored row is replaced only by a later one.
-* ``streaming_top_titles``: each micro-batch's clean rows are stored by release month
-  and batch, and only the months it touches are re-ranked and replaced.
+* ``streaming_top_titles``: each micro-batch's clean rows are stored, and only the release months it
+  touches are ranked again.
 * ``vanished_title_alerts``, ``rating_sessions``: each micro-batch adds what it has seen to a store, in a
   folder of its own that a replay writes again. The answer is computed from the whole store, so it doesn't
   matter in which order rows arrive, how late, or where a run stopped.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.functions import canonical_token, raw_genre_tokens
+from reelhouse.functions import canonical_token, period_label, raw_genre_tokens
 from reelhouse.operators.latest import latest_per_key
 from reelhouse.plans.cleaning import parse_feed
 from reelhouse.plans.marts import top_titles
@@ -35,7 +35,7 @@ from reelhouse.plans.ratings import rating_sessions as sessions_of
 from reelhouse.plans.titles import merge_snapshot_table, titled_days, vanished_titles
 from reelhouse.schemas import CLEAN_COLUMNS, feed_csv_schema
 from reelhouse.sources.feed import CSV_READ_OPTIONS
-from reelhouse.sources.stored import read_stored, replace_partitions, replace_table
+from reelhouse.sources.stored import read_stored, replace_table
 
 
 def _run(writer, available_now: bool = True):
@@ -154,23 +154,24 @@ def latest_title_upsert(lines: DataFrame, table: str, checkpoint: str, available
 def streaming_top_titles(lines: DataFrame, store_root: str, table: str, checkpoint: str, available_now: bool = True):
     """Keep the monthly top-three table current as lines stream in.
 
-    The ranking columns of a batch's clean rows are stored in a folder of its own by release month, so
-    a replay writes them again instead of adding copies. The months that it touches are ranked again
-    from the store and replaced in catalog table ``table``.
+    The ranking columns of a batch's clean rows are stored in a folder of its own, so a replay writes
+    them again instead of adding copies. They are sorted by release month, so that ranking the months
+    of the next batch reads only their parts of the files. The top table holds a few rows a month.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, f"{store_root.rstrip('/')}/batch={batch_id}"
         rows = parse_feed(batch).where("clean").select("title", "number_of_ratings", "rating", "year", "month")
-        rows.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(own)
-        month = F.col("year") * 12 + F.col("month")
-        touched = [r[0] for r in spark.read.schema(rows.schema).parquet(own).select(month).distinct().collect()]
-        if touched:
-            # literal months: the scan skips the folders of all others
-            top = top_titles(spark.read.schema(rows.schema).parquet(store_root).where(month.isin(touched)))
-            of_month = F.split("yearandmonth", "/")
-            dated = top.withColumns({"year": of_month[0].cast("int"), "month": of_month[1].cast("int")})
-            replace_partitions(dated.hint("rebalance", "year", "month"), table, ["year", "month"])
+        by_month = rows.repartitionByRange("year", "month", "title").sortWithinPartitions("year", "month")
+        by_month.write.mode("overwrite").parquet(own)
+        touched = spark.read.parquet(own).select("year", "month").distinct()
+        periods = [row[0] for row in touched.select(period_label()).collect()]
+        years = {int(period.split("/")[0]) for period in periods}
+        top = top_titles(spark.read.parquet(store_root).where(F.col("year").isin(years) & period_label().isin(periods)))
+        stored = read_stored(spark, table)
+        if stored is not None:
+            top = top.unionByName(stored.where(~F.col("yearandmonth").isin(periods)))
+        replace_table(top, table)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)
