@@ -97,6 +97,6 @@ def judge_documents(
     measured = text_measures(docs, text_column).drop(text_column)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     judged = cut_lineage(measured.withColumn("base_failed", failed))
-    hosts = host_verdicts(judged, host_column, "base_failed", most_failing).select(F.col("host").alias("_host"), "host_failed")
+    hosts = host_verdicts(judged, host_column, "base_failed", most_failing).select(F.col("host").alias("_host"), F.col("host_failed").alias("_failed"))
     joined = judged.join(hosts, F.col(host_column).eqNullSafe(F.col("_host")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")).drop("_host", "host_failed")
+    return joined.withColumn("kept", ~F.col("base_failed") & ~F.col("_failed")).drop("_host", "_failed")

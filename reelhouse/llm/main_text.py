@@ -13,6 +13,7 @@ adverts and comments. So the labeller learns the containers and their order, not
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,7 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.sampling import lowest
+
 PATH_SIZE, WORD_SIZE = 320, 32
+BLOCKS_AT_ONCE = 20_000
 UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "object"}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span "
@@ -47,7 +51,7 @@ div comments|div comment|ol comment list|div replies|div discussion|div share|di
 
 @dataclass
 class Block:
-    """A text block: its words joined by one space, its path tokens and the characters in links."""
+    """A text block: its words joined by one space, its distinct path tokens and the characters in links."""
 
     text: str
     path: tuple[str, ...]
@@ -59,6 +63,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.path: Counter[str] = Counter()  # how often each token stands in the path; tags never closed add up
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.unseen = ""
@@ -66,10 +71,17 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(token for _, tokens in self.open for token in tokens)
-            self.found.append(Block(text, path, self.linked))
+            self.found.append(Block(text, tuple(self.path), self.linked))
         self.parts, self.linked = [], 0
 
+    def close_last(self) -> str:
+        tag, tokens = self.open.pop()
+        for token in tokens:
+            self.path[token] -= 1
+            if not self.path[token]:
+                del self.path[token]
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in UNSEEN:
             self.unseen = self.unseen or tag
@@ -82,9 +94,11 @@ class _Blocks(HTMLParser):
             if tag in EMPTY:
                 return
             if tag in CLOSED_BY_SAME and self.open and self.open[-1][0] == tag:
-                self.open.pop()
+                self.close_last()
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self.open.append((tag, (f"<{tag}>", *re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))))
+            tokens = (f"<{tag}>", *re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+            self.open.append((tag, tokens))
+            self.path.update(tokens)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -98,8 +112,8 @@ class _Blocks(HTMLParser):
             self.links = 0
         elif tag not in INLINE and tag not in EMPTY and tag not in UNSEEN:
             self.end_block()
-            if any(name == tag for name, _ in self.open):
-                while self.open.pop()[0] != tag:
+            if self.path[f"<{tag}>"]:
+                while self.close_last() != tag:
                     pass
 
     def handle_data(self, data: str) -> None:
@@ -201,11 +215,26 @@ def _container(name: str) -> tuple[str, ...]:
     return (f"<{tag}>", *words)
 
 
+def main_blocks(pages: list[list[Block]]) -> list[np.ndarray]:
+    """Which blocks of each page are main text: those in ``article`` and ``main`` elements.
+
+    If no page has any, blocks of ten words or more with few links outside all usual side containers.
+    """
+    marked = [np.array([bool({"<article>", "<main>"} & {*block.path}) for block in page], bool) for page in pages]
+    if any(main.any() for main in marked):
+        return marked
+    side = {f"<{name}>" for name in PLAIN_OTHER} | {word for name in OTHER for word in name.split(" ")[1:]} - {"section", "post", "page"}
+
+    def is_text(block: Block) -> bool:
+        return block.text.count(" ") >= 9 and 3 * block.linked < len(block.text) and not side & {*block.path}
+
+    return [np.array([is_text(block) for block in page], bool) for page in pages]
+
+
 def varied_pages(pages: list[list[Block]], rng: np.random.Generator, times: int = 3) -> Iterator[tuple[list[Block], np.ndarray]]:
-    """Each page with an ``article`` or ``main`` element and its labels, as it is and varied."""
+    """Each page with main text and its labels, as it is and varied."""
     texts = [block for page in pages for block in page]
-    for page in pages:
-        main = np.array([bool({"<article>", "<main>"} & {*block.path}) for block in page], bool)
+    for page, main in zip(pages, main_blocks(pages), strict=True):
         if not main.any():
             continue
         yield page, main
@@ -270,20 +299,25 @@ def fit_labeller(pages: list[list[Block]], hidden: int = 12, rounds: int = 8, ba
 def main_text(pages: DataFrame, html_column: str = "html", order_column: str = "page_id", sample: int = 250) -> DataFrame:
     """``pages`` with ``text``, the blocks of the whole page labelled as main text, one a line.
 
-    The labeller is fitted on the ``sample`` pages with the lowest hashes. Null, empty and
-    textless pages give an empty text. A column named ``text`` is replaced; repeated rows stay.
+    The labeller is fitted on the ``sample`` pages with the lowest hashes. If none of them has an
+    ``article`` or ``main`` element, their longer blocks with few links outside menus, footers and the
+    like serve as examples. Null, empty and textless pages give an empty text. A column named ``text``
+    is replaced; repeated rows stay.
     """
-    chosen = pages.select(F.col(html_column).alias("html"), F.xxhash64(F.col(order_column), F.lit(7)).alias("at"))
-    lines = chosen.where("html is not null").orderBy("at", F.xxhash64("html")).limit(sample).collect()
-    weights = fit_labeller([blocks(line["html"]) for line in lines])
+    chosen = pages.select(F.col(html_column).alias("html"), order_column).where("html is not null")
+    lines = lowest(chosen, F.xxhash64(F.col(order_column), F.lit(7)), sample).collect()
+    weights = fit_labeller([blocks(line["html"]) for line in sorted(lines, key=lambda line: line["html"])])
 
     @F.pandas_udf("string")
     def extract(htmls: pd.Series) -> pd.Series:
-        texts = []
-        for start in range(0, len(htmls), 500):
-            read = [blocks(html) for html in htmls[start : start + 500]]
-            labels = label_pages([describe(page) for page in read], weights)
-            texts += ["\n".join(b.text for b, is_main in zip(page, label, strict=True) if is_main) for page, label in zip(read, labels, strict=True)]
+        texts, read, held = [], [], 0
+        for at, html in enumerate(htmls, 1):
+            read.append(blocks(html))
+            held += len(read[-1])
+            if held >= BLOCKS_AT_ONCE or at == len(htmls):
+                labels = label_pages([describe(page) for page in read], weights)
+                texts += ["\n".join(b.text for b, is_main in zip(page, label, strict=True) if is_main) for page, label in zip(read, labels, strict=True)]
+                read, held = [], 0
         return pd.Series(texts, dtype=object)
 
     return pages.withColumn("text", extract(F.col(html_column)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelhouse.llm.grouping import pair_blocks, spanning_links
+from reelhouse.llm.sampling import lowest
 from reelhouse.operators.components import connected_components
 from reelhouse.session import cut_lineage
 
@@ -115,10 +116,11 @@ def near_duplicate_vectors(
     distinct = cut_lineage(
         rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     )
-    sampled = distinct.orderBy(F.xxhash64("node")).limit(sample).select("vector").toPandas()["vector"]
+    total = distinct.count()
+    sampled = lowest(distinct, F.xxhash64("node"), sample, total).select("vector").toPandas()["vector"]
     width = sampled.str.len().mode().max() if len(sampled) else 1
     fitted = _unit(sampled[sampled.str.len() == width]) if len(sampled) else np.ones((1, 1))
-    count = int(np.clip(distinct.count() // cell_size, 1, most_cells))
+    count = int(np.clip(total // cell_size, 1, most_cells))
     cells = Cells(spherical_centres(fitted, count), cosine)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
