@@ -17,7 +17,6 @@ from reelhouse.functions.missing import _col
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 _BODY = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-_EXACT = "decimal(38,19)"  # every 64-bit number with 19 digits after the point
 
 
 def _body(c: Column) -> Column:
@@ -40,16 +39,30 @@ def parse_double(c: Column | str) -> Column:
     return F.when(body != "", body.try_cast("double"))
 
 
+def _digits_and_point(body: Column) -> tuple[Column, Column]:
+    """All digits of a number with an exponent, and how many of them stand before the point once it is moved.
+
+    The point is never left of the digits, nor so far behind them that the number fits 64 bits.
+    """
+    digits = F.regexp_replace(body, r"[+.-]|[eE].*", "")
+    written = F.length(F.regexp_extract(body, r"^[+-]?(\d*)", 1))
+    exponent = F.substring_index(F.lower(body), "e", -1).try_cast("double")
+    return digits, F.least(F.greatest(written + exponent, F.lit(0.0)), F.length(digits) + 20.0).cast("int")
+
+
 def parse_count(c: Column | str) -> Column:
-    """The number truncated toward zero as a bigint; null when invalid or beyond 64 bits."""
+    """The number truncated toward zero as a bigint; null when invalid or beyond 64 bits.
+
+    It is decided on the digits of the text, however many there are.
+    """
     body = _body(_col(c))
-    has_exponent = body.contains("e") | body.contains("E")
     int_part = F.substring_index(body, ".", 1)
     truncated = F.when(int_part.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(int_part.try_cast("bigint"))
-    scaled = body.try_cast(_EXACT).try_cast("bigint")
+    digits, point = _digits_and_point(body)
+    moved = F.concat(F.when(body.startswith("-"), "-0").otherwise("0"), F.rpad(digits, point, "0"))  # padded or cut
     return (
         F.when(body == "", F.lit(None).cast("bigint"))
-        .when(has_exponent, scaled)
+        .when(body.contains("e") | body.contains("E"), moved.try_cast("bigint"))
         .when(body.contains("."), truncated)
         .otherwise(body.try_cast("bigint"))
     )
@@ -57,5 +70,8 @@ def parse_count(c: Column | str) -> Column:
 
 def is_whole(c: Column | str) -> Column:
     """True when the text is a number without a fraction within 64 bits, judged on its digits."""
-    exact = _body(_col(c)).try_cast(_EXACT)
-    return F.coalesce(exact == parse_count(c).cast(_EXACT), F.lit(False))
+    body = _body(_col(c))
+    plain = F.when(body.contains("."), F.substring_index(body, ".", -1)).otherwise("")
+    digits, point = _digits_and_point(body)
+    fraction = F.when(body.rlike("[eE]"), digits.substr(point + 1, F.length(digits))).otherwise(plain)
+    return parse_count(c).isNotNull() & ~fraction.rlike("[1-9]")
