@@ -457,3 +457,8 @@ def trailing_distinct_titles(spark: SparkSession, tables: str, warehouse: str |
     target = warehouse or scratch_path(spark, "warehouse")
     estimates.store_day_summaries(title_feed(spark, tables), target)
     return estimates.trailing_distinct_titles(spark, target)
+
+
+def related_titles_by_raters(spark: SparkSession, tables: str) -> DataFrame:
+    """For each title, the ten titles that its raters most lead to."""
+    return ratings.related_titles(ratings.current_ratings(user_ratings(spark, tables)))
