@@ -26,6 +26,7 @@ from reelhouse.plans import (
     recommendations,
     reports,
     search,
+    standings,
     titles,
 )
 from reelhouse.session import cut_lineage, scratch_path
@@ -419,6 +420,11 @@ def daily_trending_titles(spark: SparkSession, tables: str) -> DataFrame:
     return titles.daily_trending_titles(titles.daily_title_deltas(title_feed(spark, tables)))
 
 
+def top_title_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed day, the titles that entered, left or moved within the top three of their release month."""
+    return standings.top_title_changes(title_feed(spark, tables))
+
+
 def user_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """The ratings that single users sent."""
     return read_table(spark, tables, "user_ratings")

@@ -50,7 +50,7 @@ def with_title_key(df: DataFrame, title: str = "title") -> DataFrame:
     return df.withColumn("title_key", title_key(title))
 
 
-def _keyed_latest(df: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
+def keyed_latest(df: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
     """Latest row per (title_key, *extra_key), reducing per raw title before keying."""
     payload = [c for c in df.columns if c not in LATEST_ORDER and c not in extra_key]
     per_raw = latest_per_key(df, ["title", *extra_key], LATEST_ORDER, payload=[c for c in payload if c != "title"])
@@ -130,7 +130,7 @@ def daily_title_deltas(raw: DataFrame) -> DataFrame:
     orders at most one row per feed day.
     """
     lines = clean_lines(raw).select("title", *LATEST_ORDER, "hours_viewed", "number_of_ratings")
-    per_day = _keyed_latest(lines, extra_key=("feed_day",))
+    per_day = keyed_latest(lines, extra_key=("feed_day",))
     w = Window.partitionBy("title_key").orderBy("feed_day")
     return per_day.select(
         "title_key",
