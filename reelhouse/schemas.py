@@ -17,6 +17,9 @@ FEED_HEADER = (
     "Description",
 )
 
+# Header names that a delivered file may lack.
+OPTIONAL_HEADER = ("Title", "Available Globally?", "Key Words", "Description")
+
 # Raw feed field names as stored in the daily feed table, in header order.
 FEED_FIELDS = (
     "title",
