@@ -1,6 +1,8 @@
 """Near-duplicate embeddings by spherical k-means cells and blocked cosine products.
 
-Centres are fitted on a bounded sample; every vector belongs to the cell of its nearest centre.
+Centres are fitted on a sample; every vector belongs to the cell of its nearest centre. There are at most
+as many cells as the square root of the number of vectors, so that finding a vector's cell and comparing it
+within the cell both grow with that root.
 Two unit vectors with cosine ``t`` lie ``sqrt(2 - 2t)`` apart, so if they belong to different
 cells, one of them lies within half that distance of the plane between the two centres. Such a
 vector is also copied to the cell beyond the plane, which keeps every link, whatever the cells.
@@ -13,12 +15,13 @@ never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from reelhouse.llm.grouping import pair_blocks, spanning_links
 from reelhouse.llm.sampling import lowest
@@ -32,38 +35,45 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
+def _spans(rows: int, columns: int, most: int = 1 << 23) -> Iterator[slice]:
+    """Spans of rows whose table with ``columns`` columns stays small."""
+    step = max(1, most // columns)
+    return (slice(at, at + step) for at in range(0, rows, step))
+
+
 def spherical_centres(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 42) -> np.ndarray:
     """Unit centres of ``cells`` groups of unit vectors, by cosine."""
     rng = np.random.default_rng(seed)
     centres = vectors[rng.choice(len(vectors), min(cells, len(vectors)), replace=False)]
     for _ in range(rounds):
         sums = np.zeros_like(centres)
-        np.add.at(sums, np.argmax(vectors @ centres.T, axis=1), vectors)
+        for span in _spans(len(vectors), len(centres)):
+            np.add.at(sums, np.argmax(vectors[span] @ centres.T, axis=1), vectors[span])
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 1e-12, sums / np.maximum(norms, 1e-12), centres)
     return centres
 
 
-class Cells:
-    """Which cells a unit vector belongs to or is copied to."""
-
-    def __init__(self, centres: np.ndarray, cosine: float):
-        self.centres = centres
-        self.slack = np.sqrt(2 - 2 * cosine) / 2 * np.linalg.norm(centres[:, None] - centres[None], axis=2) + 1e-9
-
-    def reach(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The home cell of each vector, and a table of the cells that get it."""
-        close = vectors @ self.centres.T
+def reached_cells(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The home cell of each unit vector, and all cells that get it."""
+    homes, reached = [np.zeros(0, int)], []
+    for span in _spans(len(vectors), len(centres)):
+        close = vectors[span] @ centres.T
         home = np.argmax(close, axis=1)
-        return home, close[np.arange(len(close)), home][:, None] - close <= self.slack[home]
+        near, at = np.unique(home, return_inverse=True)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[near] @ centres.T, 0))
+        slack = np.sqrt(2 - 2 * cosine) / 2 * apart + 1e-7  # more than rounding can take away
+        behind = close[np.arange(len(close)), home][:, None] - close
+        reached += [np.flatnonzero(row) for row in behind <= slack[at]]
+        homes.append(home)
+    return np.concatenate(homes), reached
 
 
-def _compare(rows: pd.DataFrame, cells: Cells, cosine: float) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     first = (rows["block"] == rows["left"]).to_numpy()
     second = (rows["block"] == rows["right"]).to_numpy()
     units, cell = _unit(rows["vector"]), rows["cell"].iloc[0]
-    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    home, reach = cells.reach(units) if cell >= 0 else (np.full(len(rows), -1), np.ones((len(rows), 1), bool))
+    node, copies, home = (rows[name].to_numpy() for name in ("node", "copies", "home"))
     near = np.zeros((len(rows), len(rows)), bool)
     near[np.ix_(first, second)] = units[first] @ units[second].T >= cosine
     near |= near.T
@@ -71,7 +81,12 @@ def _compare(rows: pd.DataFrame, cells: Cells, cosine: float) -> pd.DataFrame:
     here = home == cell
     near &= here[:, None] | here[None]  # two visitors meet elsewhere
     visitors = np.flatnonzero(~here)
-    both = reach[:, home[visitors]] & here[:, None] & (home[visitors] < cell)  # they also meet in the other's cell
+    homes, at = np.unique(home[visitors], return_inverse=True)
+    reached = np.concatenate([*rows["reached"]])
+    owner, known = np.repeat(np.arange(len(rows)), rows["reached"].str.len()), np.isin(reached, homes)
+    visits = np.zeros((len(rows), len(homes)), bool)
+    visits[owner[known], np.searchsorted(homes, reached[known])] = True
+    both = visits[:, at] & here[:, None] & (home[visitors] < cell)  # they also meet in the other's cell
     near[:, visitors] &= ~both
     near[visitors] &= ~both.T
     counts = near.astype(np.float32) @ copies.astype(np.float64)
@@ -94,7 +109,6 @@ def near_duplicate_vectors(
     label_column: str = "label",
     cosine: float = 0.98,
     cell_size: int = 1000,
-    most_cells: int = 512,
     sample: int = 20_000,
     block_size: int = 2048,
 ) -> DataFrame:
@@ -104,7 +118,7 @@ def near_duplicate_vectors(
     is at least ``cosine``. ``component`` is the smallest integer id reachable over links and
     ``kept`` marks that vector. Vectors that are null, empty, zero or hold null or non-finite
     components, vectors without a label and rows without an id link with nothing. Repeated rows
-    are links of each other. ``sample`` bounds the vectors that the centres are fitted on.
+    are links of each other. The centres are fitted on ``sample`` vectors, or on four a cell if those are more.
     """
     rows = vectors.select(
         F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.col(vector_column).alias("vector")
@@ -117,29 +131,29 @@ def near_duplicate_vectors(
         rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     )
     total = distinct.count()
-    sampled = lowest(distinct, F.xxhash64("node"), sample, total).select("vector").toPandas()["vector"]
+    count = max(1, min(total // cell_size, isqrt(total)))
+    sampled = lowest(distinct, F.xxhash64("node"), max(sample, 4 * count), total).select("vector").toPandas()["vector"]
     width = sampled.str.len().mode().max() if len(sampled) else 1
     fitted = _unit(sampled[sampled.str.len() == width]) if len(sampled) else np.ones((1, 1))
-    count = int(np.clip(total // cell_size, 1, most_cells))
-    cells = Cells(spherical_centres(fitted, count), cosine)
+    centres = spherical_centres(fitted, count)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             usual = batch["vector"].str.len() == width
-            yield batch[~usual].assign(cell=-1)
+            yield batch[~usual].assign(cell=-1, home=-1, reached=[[-1]] * int((~usual).sum()))
             if usual.any():
-                own = batch[usual]
-                at, cell = np.nonzero(cells.reach(_unit(own["vector"]))[1])
-                yield own.iloc[at].assign(cell=cell)
+                home, reached = reached_cells(_unit(batch.loc[usual, "vector"]), centres, cosine)
+                yield batch[usual].assign(cell=reached, home=home, reached=reached).explode("cell")
 
-    placed = cut_lineage(distinct.mapInPandas(place, StructType([*distinct.schema, StructField("cell", IntegerType())])))
+    columns = [StructField("cell", IntegerType()), StructField("home", IntegerType()), StructField("reached", ArrayType(IntegerType()))]
+    placed = cut_lineage(distinct.mapInPandas(place, StructType([*distinct.schema, *columns])))
     group = ["label", "width", "cell"]
     placed = placed.withColumn("width", F.size("vector"))
     blocks = placed.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("blocks"))
     paired = pair_blocks(placed.join(blocks, group), F.col("node"), F.col("blocks"))
     found = cut_lineage(
         paired.groupBy(*group, "left", "right").applyInPandas(
-            lambda rows: _compare(rows, cells, cosine), "u long, v long, links long"
+            lambda rows: _compare(rows, cosine), "u long, v long, links long"
         )
     )
     counts = found.where("links >= 0").groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
