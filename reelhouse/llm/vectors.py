@@ -54,9 +54,9 @@ def spherical_centres(vectors: np.ndarray, cells: int, rounds: int = 10, seed: i
     return centres
 
 
-def reached_cells(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The home cell of each unit vector, and all cells that get it."""
-    homes, reached = [np.zeros(0, int)], []
+def reached_cells(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each unit vector, and an array of all cells that get it."""
+    homes, reached = np.zeros(len(vectors), int), np.full(len(vectors), None)
     for span in _spans(len(vectors), len(centres)):
         close = vectors[span] @ centres.T
         home = np.argmax(close, axis=1)
@@ -64,9 +64,10 @@ def reached_cells(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tu
         apart = np.sqrt(np.maximum(2 - 2 * centres[near] @ centres.T, 0))
         slack = np.sqrt(2 - 2 * cosine) / 2 * apart + 1e-7  # more than rounding can take away
         behind = close[np.arange(len(close)), home][:, None] - close
-        reached += [np.flatnonzero(row) for row in behind <= slack[at]]
-        homes.append(home)
-    return np.concatenate(homes), reached
+        homes[span] = home
+        for row, cells in enumerate(behind <= slack[at], span.start):
+            reached[row] = np.flatnonzero(cells)
+    return homes, reached
 
 
 def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -140,10 +141,11 @@ def near_duplicate_vectors(
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             usual = batch["vector"].str.len() == width
-            yield batch[~usual].assign(cell=-1, home=-1, reached=[[-1]] * int((~usual).sum()))
+            home, reached = np.full(len(batch), -1), np.full(len(batch), None)
+            reached[:] = [[-1]] * len(batch)  # vectors of unusual width share a cell
             if usual.any():
-                home, reached = reached_cells(_unit(batch.loc[usual, "vector"]), centres, cosine)
-                yield batch[usual].assign(cell=reached, home=home, reached=reached).explode("cell")
+                home[usual], reached[usual] = reached_cells(_unit(batch.loc[usual, "vector"]), centres, cosine)
+            yield batch.assign(cell=reached, home=home, reached=reached).explode("cell")
 
     columns = [StructField("cell", IntegerType()), StructField("home", IntegerType()), StructField("reached", ArrayType(IntegerType()))]
     placed = cut_lineage(distinct.mapInPandas(place, StructType([*distinct.schema, *columns])))

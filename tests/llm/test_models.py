@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm.host_rules import host_verdicts, judge_documents, text_measures
+from reelhouse.llm import mixing
 from reelhouse.llm.lattice import Lattice, score_documents, words_of
 from reelhouse.llm.main_text import blocks, describe, fit_labeller, label_pages, main_text
 from reelhouse.llm.mixing import drawn_documents, mix_sources, share_out, splitting_tree
@@ -29,7 +30,7 @@ def test_splitting_tree_deals_every_block():
     assert left[:, 0].sum() == 53 and (left[:, 1] <= left[:, 0]).all() and (left[:, 2] <= [100, 7, 0] - left[:, 0]).all()
 
 
-def test_mix_takes_each_target(odd_documents):
+def test_mix_takes_each_target(odd_documents, monkeypatch):
     words = F.regexp_count("text", F.lit(WORD))
     mixed = mix_sources(odd_documents, words, levels=2, block_size=50)
     rows = mixed.collect()
@@ -47,6 +48,9 @@ def test_mix_takes_each_target(odd_documents):
     assert drawn.columns == odd_documents.columns
     assert drawn.agg(F.sum(words)).first()[0] == sum(taken.values())
     assert mix_sources(odd_documents.limit(0), words).count() == 0
+    monkeypatch.setattr(mixing, "BIN_ROWS", 1)
+    fine = mix_sources(odd_documents, words, levels=2, block_size=50)
+    assert sorted(map(repr, fine.collect())) == sorted(map(repr, mixed.collect()))
 
 
 def test_mix_cuts_only_documents_that_are_large_for_the_target(spark):
