@@ -8,7 +8,7 @@ equal runs are merged first: all but the earliest copy repeat it in full.
 A shard's distinct runs form a compressed FM-index (a Burrows-Wheeler transform in a wavelet
 tree of packed bits). The windows of each run are searched backwards through it, word by word,
 until no other run matches, and those found in a document with a smaller id are reported.
-A gram with very many runs is cut into blocks, and each pair of blocks has an index of its own.
+A gram with very many distinct runs is cut into blocks, and each pair of blocks has an index of its own.
 """
 
 from __future__ import annotations
@@ -157,14 +157,9 @@ def repeated_passages(
             yield pd.DataFrame(rows | dict(zip(("start", "windows", "key"), columns, strict=True)))
 
     grams = _stored(texts.mapInPandas(cut, "id long, digest long, start int, windows int, key long"), "grams")
-    shared = (
-        grams.groupBy("key")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.ceil(F.count(F.lit(1)) / block_runs).alias("blocks"))
-        .where("first < last")
-        .select("key", "blocks")
-    )
-    wanted = grams.join(shared, "key").groupBy("id", "digest").agg(
-        F.collect_set(F.struct("start", "windows", "key", "blocks")).alias("runs")
+    shared = grams.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    wanted = grams.join(shared.select("key"), "key").groupBy("id", "digest").agg(
+        F.collect_set(F.struct("start", "windows", "key")).alias("runs")
     )
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,13 +169,16 @@ def repeated_passages(
                 words = text.encode("utf-8", "surrogatepass").split()
                 for run in found:
                     run_words = words[run["start"] : run["start"] + run["windows"] + window - 1]
-                    rows.append((name, digest, run["start"], len(run_words), run["key"], run["blocks"], b" ".join(run_words)))
-            yield pd.DataFrame(rows, columns=["id", "digest", "start", "size", "key", "blocks", "run"])
+                    rows.append((name, digest, run["start"], len(run_words), run["key"], b" ".join(run_words)))
+            yield pd.DataFrame(rows, columns=["id", "digest", "start", "size", "key", "run"])
 
-    schema = "id long, digest long, start int, size int, key long, blocks long, run binary"
+    schema = "id long, digest long, start int, size int, key long, run binary"
     taken = texts.join(wanted, ["id", "digest"]).mapInPandas(take, schema)
     taken = _stored(taken.withColumn("run_id", F.xxhash64("run")), "runs")
-    distinct = taken.groupBy("key", "blocks", "run_id", "run").agg(F.min("id").alias("owner"))
+    distinct = taken.groupBy("key", "run_id", "run").agg(F.min("id").alias("owner"))
+    copies = taken.groupBy("key", "run_id").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+    large = copies.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block_runs).alias("blocks")).where("blocks > 1")
+    distinct = distinct.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,15 +201,16 @@ def repeated_passages(
     dealt = pair_blocks(distinct, F.col("run_id"), F.col("blocks")).repartition("key", "left", "right")
     matched = dealt.sortWithinPartitions("key", "left", "right").mapInPandas(search, f"key long, run_id long, spans {SPANS}")
     matched = matched.groupBy("key", "run_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    owners = taken.groupBy("key", "run_id").agg(F.min("id").alias("owner"))
+    # stored, so that Spark can split the join below where a run has very many copies
+    owners = _stored(copies.join(matched, ["key", "run_id"], "left").where("owner < last or spans is not null"), "matches")
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("end")))
     part = F.transform(
         F.coalesce("spans", F.array().cast(SPANS)),
         lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")),
     )
     spans = (
-        taken.drop("run", "blocks")
-        .join(owners.join(matched, ["key", "run_id"], "left"), ["key", "run_id"])
+        taken.drop("run")
+        .join(owners, ["key", "run_id"])
         .withColumn("spans", F.when(F.col("id") > F.col("owner"), whole).otherwise(part))
         .where(F.size("spans") > 0)
         .groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
