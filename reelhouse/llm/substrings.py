@@ -178,7 +178,8 @@ def repeated_passages(
     distinct = taken.groupBy("key", "run_id", "run").agg(F.min("id").alias("owner"))
     copies = taken.groupBy("key", "run_id").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
     large = copies.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block_runs).alias("blocks")).where("blocks > 1")
-    distinct = distinct.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    # what is stored has a known size, so Spark broadcasts it if small and else splits the rows of a hot key or run
+    distinct = distinct.join(_stored(large, "large"), "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -201,7 +202,6 @@ def repeated_passages(
     dealt = pair_blocks(distinct, F.col("run_id"), F.col("blocks")).repartition("key", "left", "right")
     matched = dealt.sortWithinPartitions("key", "left", "right").mapInPandas(search, f"key long, run_id long, spans {SPANS}")
     matched = matched.groupBy("key", "run_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    # stored, so that Spark can split the join below where a run has very many copies
     owners = _stored(copies.join(matched, ["key", "run_id"], "left").where("owner < last or spans is not null"), "matches")
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("end")))
     part = F.transform(
