@@ -7,8 +7,8 @@ quotas, the right half the rest, so the quotas add up exactly and every shard is
 of the whole mix. Each source deals disjoint blocks, in permuted order, by those counts.
 
 To place a document on its line, only the sum of each bin of documents is gathered. Bins are spans of the
-random order, a power of two in number and of about ``BIN_ROWS`` documents in the largest source, so the
-result doesn't depend on them. The driver holds one row per source, up to ``MOST_SOURCES``.
+random order, a power of two in number and of at most about ``BIN_ROWS`` documents, so the result
+doesn't depend on them. The driver holds one row per source, up to ``MOST_SOURCES``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from reelhouse.session import cut_lineage
 
 MOST_SOURCES = 10_000
 BIN_ROWS = 1000
+LEAST_BINS = 1024
 MOST_BLOCKS = 100_000_000
 MOST_LEVELS = 8
 
@@ -100,7 +101,7 @@ def mix_sources(
         {"size": F.coalesce(size, F.lit(0)).cast("long"), "_spread": F.xxhash64(F.col(id_column), F.lit(seed))}
     )
     most_rows = docs.groupBy(source_column).count().agg(F.max("count")).first()[0] or 0
-    bits = max(1, (most_rows // BIN_ROWS).bit_length())
+    bits = (max(LEAST_BINS, most_rows // BIN_ROWS) - 1).bit_length()
     rows = rows.withColumn("_bin", F.shiftrightunsigned("_spread", 64 - bits))
     bins = cut_lineage(rows.groupBy(F.col(source_column).alias("_source"), "_bin").agg(F.sum("size").alias("_words")))
     found = bins.groupBy("_source").agg(F.sum("_words")).limit(MOST_SOURCES + 1).collect()

@@ -48,9 +48,9 @@ def test_mix_takes_each_target(odd_documents, monkeypatch):
     assert drawn.columns == odd_documents.columns
     assert drawn.agg(F.sum(words)).first()[0] == sum(taken.values())
     assert mix_sources(odd_documents.limit(0), words).count() == 0
-    monkeypatch.setattr(mixing, "BIN_ROWS", 1)
-    fine = mix_sources(odd_documents, words, levels=2, block_size=50)
-    assert sorted(map(repr, fine.collect())) == sorted(map(repr, mixed.collect()))
+    monkeypatch.setattr(mixing, "LEAST_BINS", 2)
+    coarse = mix_sources(odd_documents, words, levels=2, block_size=50)
+    assert sorted(map(repr, coarse.collect())) == sorted(map(repr, mixed.collect()))
 
 
 def test_mix_cuts_only_documents_that_are_large_for_the_target(spark):
