@@ -29,7 +29,7 @@ def pairs_within_groups(
     fixed. ``df`` must hold each (group, member) once.
     """
     group = list(group)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__size"))
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__size")).where("__size > 1")
     buckets = F.greatest(F.lit(1), F.ceil(F.col("__size") / F.lit(block_size))).cast("int")
     sized = df.join(sizes, group).withColumn("__nb", buckets).withColumn(
         "__b", F.pmod(F.xxhash64(F.col(member)), F.col("__nb")).cast("int")

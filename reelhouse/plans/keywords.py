@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import genre_list
 from reelhouse.operators.components import connected_components
+from reelhouse.operators.numbering import numbered
 from reelhouse.operators.pairs import pairs_within_groups
 from reelhouse.plans.titles import LATEST_TITLE_SNAPSHOT_SQL
 from reelhouse.session import cut_lineage
@@ -71,7 +72,11 @@ def _titles_with_sets(snapshot: DataFrame) -> DataFrame:
     titles = ranked.groupBy("title_key").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("df", "keyword"))), lambda s: s["keyword"]).alias("tokens")
     )
-    titles = cut_lineage(titles)
+    return _with_leaders(cut_lineage(titles))
+
+
+def _with_leaders(titles: DataFrame) -> DataFrame:
+    """``titles`` with ``leader``, the smallest title with the same ``tokens``."""
     leaders = titles.groupBy("tokens").agg(F.min("title_key").alias("leader"))
     return cut_lineage(titles.join(leaders, "tokens"))
 
@@ -119,10 +124,14 @@ def _similar_sets(titles: DataFrame, threshold: float, block_size: int) -> DataF
 def similar_titles_by_keywords(snapshot: DataFrame, threshold: float = SIMILARITY_THRESHOLD, block_size: int = 2048) -> DataFrame:
     """Exact pairs of titles whose keyword sets have Jaccard similarity >= ``threshold``."""
     titles = _titles_with_sets(snapshot)
+    return _pairs_of_titles(titles, _similar_sets(titles, threshold, block_size), block_size)
+
+
+def _pairs_of_titles(titles: DataFrame, similar: DataFrame, block_size: int) -> DataFrame:
+    """All pairs of titles behind ``similar`` pairs of leaders, and those with equal sets."""
     members = titles.select("leader", "title_key")
     across = (
-        _similar_sets(titles, threshold, block_size)
-        .join(members.select(F.col("leader").alias("a"), F.col("title_key").alias("x")), "a")
+        similar.join(members.select(F.col("leader").alias("a"), F.col("title_key").alias("x")), "a")
         .join(members.select(F.col("leader").alias("b"), F.col("title_key").alias("y")), "b")
         .select("x", "y", "shared", "jaccard")
     )
@@ -138,52 +147,45 @@ def similar_titles_by_keywords(snapshot: DataFrame, threshold: float = SIMILARIT
 def approx_similar_titles(
     snapshot: DataFrame,
     threshold: float = SIMILARITY_THRESHOLD,
-    rows_per_band: int = 3,
-    bands: int = 25,
+    rows_per_band: int = 5,
+    bands: int = 106,
     block_size: int = 2048,
 ) -> DataFrame:
     """Pairs with Jaccard >= ``threshold`` found by MinHash banding, verified exactly.
 
-    A pair with Jaccard J shares a band with probability 1 - (1 - J^r)^b; with r=3,
-    b=25 that is above 0.96 at J=0.5. Reported similarities are exact.
+    A pair with Jaccard J shares a band with probability 1 - (1 - J^r)^b; with r=5,
+    b=106 that is above 0.96 at J=0.5, while pairs that share little rarely meet. Titles with
+    equal keyword sets are merged first and always found. Sets carry short hashes of their keywords, so
+    most candidates are turned down where they meet. Reported similarities are exact.
     """
     num, den = threshold.as_integer_ratio()
-    rows = title_keywords(snapshot)
-    k = rows_per_band * bands
-    sig = rows.groupBy("title_key").agg(
-        F.array(*[F.min(F.xxhash64(F.lit(i), F.col("keyword"))) for i in range(k)]).alias("mh"),
-        F.collect_set("keyword").alias("tokens"),
-    )
-    band_keys = F.array(
-        *[
-            F.xxhash64(F.lit(j), *[F.col("mh")[j * rows_per_band + r] for r in range(rows_per_band)])
-            for j in range(bands)
-        ]
-    )
-    sets = cut_lineage(sig.select("title_key", "tokens", F.size("tokens").alias("size"), band_keys.alias("bk")))
-    banded = sets.select("title_key", "size", F.posexplode("bk").alias("band", "bucket"))
-    # candidates carry only keys and sizes; a pair met in several bands is kept once
-    pairs = pairs_within_groups(banded, ["band", "bucket"], "title_key", payload=("size",), block_size=block_size)
-    sa, sb = F.col("a_size"), F.col("b_size")
-    lengths_ok = (sa * den >= sb * num) & (sb * den >= sa * num)
-    candidates = (
-        pairs.where(lengths_ok)
-        .select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-        .distinct()
+    titles = snapshot.select("title_key", F.sort_array(keyword_set("keywords")).alias("tokens")).where(F.size("tokens") > 0)
+    titles = _with_leaders(cut_lineage(titles))
+    sets = numbered(titles.where(F.col("title_key") == F.col("leader")).select("leader", "tokens"), "set")
+
+    def least_hash(at: Column) -> Column:
+        return F.array_min(F.transform("tokens", lambda token: F.xxhash64(at, token)))
+
+    buckets = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda band: F.xxhash64(band, *[least_hash(band * rows_per_band + row) for row in range(rows_per_band)]),
     )
-    tokens = sets.select("title_key", "tokens")
-    with_tokens = candidates.join(
-        tokens.select(F.col("title_key").alias("x"), F.col("tokens").alias("x_tokens")), "x"
-    ).join(tokens.select(F.col("title_key").alias("y"), F.col("tokens").alias("y_tokens")), "y")
-    shared = F.size(F.array_intersect("x_tokens", "y_tokens")).cast("bigint")
-    sx, sy = F.size("x_tokens"), F.size("y_tokens")
+    marks = F.transform("tokens", lambda token: F.hash(token))
+    banded = sets.select("set", marks.alias("marks"), F.explode(buckets).alias("bucket"))
+    pairs = pairs_within_groups(banded, ["bucket"], "set", payload=("marks",), block_size=block_size)
     ok = _overlap_filter(threshold)
-    verified = with_tokens.withColumn("shared", shared).where(ok(F.col("shared"), sx, sy))
-    return verified.select(
-        F.col("x").alias("title_a"),
-        F.col("y").alias("title_b"),
-        (F.col("shared") / (sx + sy - F.col("shared"))).alias("jaccard"),
-    )
+    sa, sb = F.size("a_marks"), F.size("b_marks")
+    lengths_ok = (sa * den >= sb * num) & (sb * den >= sa * num)
+    alike = ok(F.size(F.array_intersect("a_marks", "b_marks")).cast("bigint"), sa, sb)
+    candidates = pairs.where(lengths_ok).where(alike).select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+
+    sides = [sets.select(F.col("set").alias(x), F.col("leader").alias(side), F.col("tokens").alias(f"{side}_tokens")) for x, side in (("x", "a"), ("y", "b"))]
+    verified = candidates.join(sides[0], "x").join(sides[1], "y")
+    shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("bigint")
+    sa, sb = F.size("a_tokens"), F.size("b_tokens")
+    verified = verified.withColumn("shared", shared).where(ok(F.col("shared"), sa, sb))
+    similar = verified.select("a", "b", "shared", (F.col("shared") / (sa + sb - F.col("shared"))).alias("jaccard"))
+    return _pairs_of_titles(titles, similar, block_size).drop("shared")
 
 
 def keyword_title_clusters(

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from reelhouse.operators.pairs import pairs_within_groups
 from reelhouse.plans import jobs, keywords
 from tests.oracle import assert_same, duck
 
@@ -72,3 +73,17 @@ def test_connected_components_long_chain(spark):
     got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert got["lonely"] == "lonely"
     assert set(got[x] for x in names) == {"n0000"}
+
+
+def test_titles_that_share_one_common_keyword_seldom_meet(spark, monkeypatch):
+    met = []
+
+    def counted(*args, **kwargs):
+        pairs = pairs_within_groups(*args, **kwargs)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(keywords, "pairs_within_groups", counted)
+    snapshot = spark.range(400).selectExpr("concat('t', id) AS title_key", "concat('common,a', id, ',b', id, ',c', id, ',d', id) AS keywords")
+    assert keywords.approx_similar_titles(snapshot).count() == 0
+    assert sum(met) < 400
