@@ -3,7 +3,7 @@
     spark-submit --py-files reelhouse.zip reelhouse/cli.py ingest --feed /landing/2024-06-28 --lake /lake/titles
     spark-submit --py-files reelhouse.zip reelhouse/cli.py publish --lake /lake/titles --target /warehouse
     spark-submit --py-files reelhouse.zip reelhouse/cli.py refresh --landing /landing --day 2024-06-28 \
-        --lake /lake/by-day --schema analytics
+        --lake lake.by_day --schema analytics
     spark-submit --py-files reelhouse.zip reelhouse/cli.py stream-ingest --landing /landing \
         --lake /lake/stream --checkpoint /ckpt/ingest
     spark-submit --py-files reelhouse.zip reelhouse/cli.py impute --source /passengers.csv --target /out
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     day = sub.add_parser("refresh", help="load feed days into the lake and publish the three tables of a schema")
     day.add_argument("--landing", required=True, help="folder holding feed_day=<day> folders of feed CSVs")
     day.add_argument("--day", required=True, action="append", type=date.fromisoformat, help="repeat for several days")
-    day.add_argument("--lake", required=True, help="root of a lake that is loaded by feed day")
+    day.add_argument("--lake", required=True, help="catalog table of a lake that is loaded by feed day")
     day.add_argument("--schema", required=True)
     day.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
 

@@ -2,7 +2,7 @@
 
 from reelhouse.sources.catalog import read_table
 from reelhouse.sources.feed import read_feed_csv
-from reelhouse.sources.lake import compact_lake, read_lake, read_lake_month, replace_feed_day, write_lake
+from reelhouse.sources.lake import compact_lake, read_lake, read_lake_month, replace_feed_days, write_lake
 from reelhouse.sources.tables import write_table, read_written_table
 from reelhouse.sources.csv_files import write_csv, read_csv_typed, read_csv_inferred
 
@@ -10,7 +10,7 @@ __all__ = [
     "read_table",
     "read_feed_csv",
     "write_lake",
-    "replace_feed_day",
+    "replace_feed_days",
     "compact_lake",
     "read_lake",
     "read_lake_month",

@@ -153,3 +153,26 @@ def test_a_file_with_another_header_stops_the_load(spark, scratch):
     with pytest.raises(Exception, match="(?i)header"):
         load_feed_day(spark, scratch, os.path.join(scratch, "lake"), "2024-01-01")
     assert not os.path.exists(os.path.join(scratch, "lake"))
+
+
+def test_feed_days_loaded_at_once_are_replaced_one_by_one(spark, schema, scratch):
+    """Made-up files of three days; the second day's only line moves to another release month."""
+    from reelhouse.plans.ingest import load_feed_day, load_feed_days
+    from reelhouse.schemas import FEED_HEADER
+    from reelhouse.sources.lake import read_lake
+
+    def send(day, release):
+        os.makedirs(f"{scratch}/feed_day={day}", exist_ok=True)
+        with open(f"{scratch}/feed_day={day}/day.csv", "w") as out:
+            out.write(",".join(FEED_HEADER) + f"\nName,Yes,{release},5,7.0,6.5,[],k,d\n")
+
+    days, lake = ["2024-01-01", "2024-01-02", "2024-01-03"], f"{schema}.lake"
+    for day, release in zip(days, ("2020-01-05", "2020-02-05", "2020-01-06")):
+        send(day, release)
+    assert [report.rows_kept for report in load_feed_days(spark, scratch, lake, days).values()] == [1, 1, 1]
+    send(days[1], "2020-03-05")
+    for _ in range(2):
+        load_feed_day(spark, f"{scratch}/feed_day={days[1]}", lake, days[1])
+        rows = read_lake(spark, lake).selectExpr("string(feed_day)", "month").collect()
+        assert sorted(map(tuple, rows)) == [(days[0], 1), (days[1], 3), (days[2], 1)]
+    assert spark.sql(f"SHOW PARTITIONS {lake}").count() == 2
