@@ -16,7 +16,8 @@
   matter in which order rows arrive, how late, or where a run stopped.
 
 Feed lines arriving as Parquet files (the daily feed table's layout) are read with
-``read_feed_stream``; ``max_files_per_trigger`` bounds the size of one micro-batch.
+``read_feed_stream``. A micro-batch takes files of up to ``BATCH_BYTES``, so that many small files don't
+make many micro-batches; ``max_files_per_trigger`` bounds their number instead.
 """
 
 from __future__ import annotations
@@ -38,6 +39,15 @@ from reelhouse.sources.feed import CSV_READ_OPTIONS
 from reelhouse.sources.stored import read_stored, replace_table
 
 
+BATCH_BYTES = 1 << 30
+
+
+def _batch_size(max_files_per_trigger: int | None) -> dict[str, str]:
+    if max_files_per_trigger:
+        return {"maxFilesPerTrigger": str(max_files_per_trigger)}
+    return {"maxBytesPerTrigger": str(BATCH_BYTES)}
+
+
 def _run(writer, available_now: bool = True):
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -60,10 +70,9 @@ def incremental_feed_ingest(
         spark.readStream.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
+        .options(**_batch_size(max_files_per_trigger))
         .schema(feed_csv_schema())
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     clean = parse_feed(reader.csv(landing)).where("clean").select(*CLEAN_COLUMNS)
     writer = (  # a file for each month and micro-batch, not one from every task
         clean.repartition("year", "month").writeStream.format("parquet")
@@ -79,10 +88,7 @@ def read_feed_stream(
     spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Feed lines landing as Parquet files in ``source``, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).options(**_batch_size(max_files_per_trigger)).parquet(source)
 
 
 def _merge_totals(table: str, keys: list[str]):
