@@ -164,3 +164,11 @@ def test_main_text_of_unseen_pages(spark):
     assert texts[50].split("\n")[0].endswith("& more") and len(texts[50].split("\n")) == 3
     assert texts[60] == texts[61] == ""
     assert main_text(table.limit(0)).count() == 0
+
+
+def test_quality_threshold_counts_every_labelled_document(spark):
+    """Made-up texts that all differ in length; a third is marked bad."""
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat(repeat('ab ', int(id % 157)), repeat('c', int(id % 163)), '.') AS text")
+    ranking = learn_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 157 > 52) AS quality"))
+    bad = docs.where("doc_id % 157 <= 52").count()
+    assert abs(docs.where(quality_score(F.col("text"), ranking) < ranking.cutoff).count() - bad) <= 2
