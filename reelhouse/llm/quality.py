@@ -115,6 +115,22 @@ ROWS_PER_BLOCK = 10_000
 FEWEST_OF_A_KIND = 100
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str) -> DataFrame:
+    """The features ``found`` of each labelled document and whether it is ``good``.
+
+    Texts are measured where they lie, so only their few numbers move to the labels.
+    """
+
+    @F.pandas_udf("array<double>")
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series([*_table(texts)])
+
+    marked = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("_id"), (F.col(label_column) == 1).alias("good")
+    )
+    return docs.select(F.col(id_column).alias("_id"), measure(text_column).alias("found")).join(marked, "_id").select("found", "good")
+
+
 def learn_quality(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
     rounds: int = 50, ridge: float = 1e-3, cutoff: float = 0.3,
@@ -125,17 +141,8 @@ def learn_quality(
     rows with a null id or another label are ignored. Documents are dealt into blocks by a hash of their features,
     and each is paired with one of the other kind in its block. If one kind is rare, its documents go to several blocks.
     """
-    marked = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("_id"), F.col(label_column).alias("_good")
-    )
-    texts = docs.join(marked, F.col(id_column) == F.col("_id")).select(F.col(text_column).alias("text"), "_good")
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"found": [*_table(batch["text"])], "good": batch["_good"] == 1})
-
     size = len(features(""))
-    rows = cut_lineage(texts.mapInPandas(measure, "found array<double>, good boolean"))
+    rows = cut_lineage(labelled_features(docs, labels, id_column, text_column, label_column))
     figures = [f(F.col("found")[at]) for f in (F.avg, F.stddev_pop) for at in range(size)]
     total, good, *figures = rows.agg(F.count(F.lit(1)), F.count_if("good"), *figures).first()
     if not total:

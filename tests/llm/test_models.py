@@ -15,7 +15,7 @@ from reelhouse.llm import mixing
 from reelhouse.llm.lattice import Lattice, score_documents, words_of
 from reelhouse.llm.main_text import blocks, describe, fit_labeller, label_pages, main_text
 from reelhouse.llm.mixing import drawn_documents, mix_sources, share_out, splitting_tree
-from reelhouse.llm.quality import features, fit_ranking, learn_quality, quality_score
+from reelhouse.llm.quality import features, fit_ranking, labelled_features, learn_quality, quality_score
 from reelhouse.llm.words import WORD
 
 
@@ -172,3 +172,13 @@ def test_quality_threshold_counts_every_labelled_document(spark):
     ranking = learn_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 157 > 52) AS quality"))
     bad = docs.where("doc_id % 157 <= 52").count()
     assert abs(docs.where(quality_score(F.col("text"), ranking) < ranking.cutoff).count() - bad) <= 2
+
+
+def test_quality_features_reach_their_labels_without_the_texts(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").hint("merge")
+    found = labelled_features(docs, labels, "doc_id", "text", "quality")
+    assert sorted(row["found"] for row in found.where("good").collect()) == sorted(features(f"word {i}") for i in range(1, 9, 2))
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    join = next(at for at, line in enumerate(plan) if "SortMergeJoin" in line)
+    assert "text#" not in plan[join + 1]
