@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse import session
 from reelhouse.plans import jobs, marts
 from reelhouse.plans.sql import query
 from reelhouse.sources.csv_files import read_csv_typed, write_csv
@@ -154,3 +155,19 @@ def test_command_line_impute_round_trip(spark, small_tables, scratch):
     back = read_csv_typed(spark, target, want.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert back.columns == list(NUMERIC_PASSENGER_COLUMNS)
+
+
+def test_release_months_are_written_side_by_side_without_a_sort(spark, schema, scratch, monkeypatch):
+    spark.sql(f"CREATE TABLE {schema}.months (title string, year int, month int) USING parquet PARTITIONED BY (year, month)")
+    insert = f"EXPLAIN INSERT INTO {schema}.months SELECT string(id), 2024, int(id % 12) FROM range(9)"
+    assert "Sort [" in spark.sql(insert).first()[0]
+    with session.partitions_side_by_side(spark):
+        assert "Sort [" not in spark.sql(insert).first()[0]
+    assert "Sort [" in spark.sql(insert).first()[0]
+
+    monkeypatch.setattr(session, "OPEN_PARTITIONS", 2)  # more months than that are still one file each
+    rows = spark.range(600).selectExpr("string(id) AS title", "2024 AS year", "int(id % 12) AS month").coalesce(1)
+    write_lake(rows, f"{scratch}/lake")
+    found = spark.read.parquet(f"{scratch}/lake")
+    assert {tuple(r) for r in found.select("title", "year", "month").collect()} == {tuple(r) for r in rows.collect()}
+    assert found.select("_metadata.file_path").distinct().count() == 12 and found.count() == 600
