@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,23 @@ def test_feed_days_loaded_at_once_are_replaced_one_by_one(spark, schema, scratch
         rows = read_lake(spark, lake).selectExpr("string(feed_day)", "month").collect()
         assert sorted(map(tuple, rows)) == [(days[0], 1), (days[1], 3), (days[2], 1)]
     assert spark.sql(f"SHOW PARTITIONS {lake}").count() == 2
+
+
+def test_a_day_loaded_by_itself_leaves_the_files_of_other_days_alone(spark, schema):
+    from reelhouse.sources.lake import compact_lake, read_lake, replace_feed_days
+
+    def load(lake, ratings, *days):
+        rows = [("Name", 5, rating, date(2024, 1, day), 2020, 3) for day in days for rating in ratings]
+        layout = "title string, hours_viewed long, rating double, feed_day date, year int, month int"
+        replace_feed_days(spark.createDataFrame(rows, layout), lake, [date(2024, 1, day) for day in days])
+
+    lake = f"{schema}.lake"
+    load(lake, [1.0], 1, 2)
+    files = set(read_lake(spark, lake).inputFiles())
+    for ratings in ([2.0], [3.0, 3.0], [3.0, 3.0]):
+        load(lake, ratings, 3)
+        assert files < set(read_lake(spark, lake).inputFiles())
+    load(lake, [4.0], 2)  # was loaded with another day, which stays
+    compact_lake(spark, lake)
+    found = sorted((row["feed_day"].day, row["rating"]) for row in read_lake(spark, lake).collect())
+    assert found == [(1, 1.0), (2, 4.0), (3, 3.0), (3, 3.0)]
