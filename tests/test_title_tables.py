@@ -197,3 +197,11 @@ def test_a_day_loaded_by_itself_leaves_the_files_of_other_days_alone(spark, sche
     compact_lake(spark, lake)
     found = sorted((row["feed_day"].day, row["rating"]) for row in read_lake(spark, lake).collect())
     assert found == [(1, 1.0), (2, 4.0), (3, 3.0), (3, 3.0)]
+
+
+def test_snapshot_parses_all_fields_of_the_latest_lines_only(spark, small_tables):
+    from reelhouse.plans.titles import latest_title_snapshot
+
+    plan = latest_title_snapshot(jobs.title_feed(spark, small_tables))._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Join Inner")
+    assert "AS description" in above and "AS description" not in below
