@@ -160,15 +160,15 @@ def latest_title_upsert(lines: DataFrame, table: str, checkpoint: str, available
 def streaming_top_titles(lines: DataFrame, store_root: str, table: str, checkpoint: str, available_now: bool = True):
     """Keep the monthly top-three table current as lines stream in.
 
-    The ranking columns of a batch's clean rows are stored in a folder of its own, so a replay writes
-    them again instead of adding copies. They are sorted by release month, so that ranking the months
-    of the next batch reads only their parts of the files. The top table holds a few rows a month.
+    Only the ranking columns are streamed, as a micro-batch is read with all columns of its stream. A batch's
+    clean rows are stored in a folder of its own, so a replay writes them again instead of adding copies. They
+    are sorted by release month, so that ranking the months of the next batch reads only their parts of the
+    files. The top table holds a few rows a month.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, f"{store_root.rstrip('/')}/batch={batch_id}"
-        rows = parse_feed(batch).where("clean").select("title", "number_of_ratings", "rating", "year", "month")
-        by_month = rows.repartitionByRange("year", "month", "title").sortWithinPartitions("year", "month")
+        by_month = batch.hint("rebalance", "year", "month").sortWithinPartitions("year", "month")
         by_month.write.mode("overwrite").parquet(own)
         touched = spark.read.parquet(own).select("year", "month").distinct()
         periods = [row[0] for row in touched.select(period_label()).collect()]
@@ -179,7 +179,8 @@ def streaming_top_titles(lines: DataFrame, store_root: str, table: str, checkpoi
             top = top.unionByName(stored.where(~F.col("yearandmonth").isin(periods)))
         replace_table(top, table)
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    rows = parse_feed(lines).where("clean").select("title", "number_of_ratings", "rating", "year", "month")
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)
 
 
