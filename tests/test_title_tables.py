@@ -41,6 +41,30 @@ def test_history_accepts_late_lines_and_repeated_merges(spark, tables, schema):
     assert _bag(got) == _bag(jobs.title_history_versions(spark, tables))
 
 
+def test_history_rebuilds_each_title_from_its_own_first_new_line(spark, schema, monkeypatch):
+    def feed(*rows):  # lines made up for the test: id, day of January, title, rating
+        columns = "line_id long, day int, title string, rating string"
+        return spark.createDataFrame(rows, columns).selectExpr(
+            "line_id", "'a.csv' feed_file", "make_date(2024, 1, day) feed_day", "make_timestamp_ntz(2024, 1, day, 8, 0, 0) arrived_at",
+            "title", "'Yes' available_globally", "'2023-03-01' release_date", "'10' hours_viewed", "'5' number_of_ratings",
+            "rating", "'[Drama]' genre", "'sea' key_words", "'Boats.' description",
+        )
+
+    rebuilt, versions_of_lines = [], titles.versions_of_lines
+
+    def seen(lines, *prior):
+        rebuilt.append(sorted(row.line_id for row in lines.select("line_id").collect()))
+        return versions_of_lines(lines, *prior)
+
+    first = [(1, 2, "Tide", "5"), (2, 4, "Tide", "6"), (3, 2, "Reef", "5"), (4, 4, "Reef", "7"), (5, 4, "Gull", "3")]
+    late = [(6, 3, "Tide", "8"), (7, 5, "Reef", "7"), (8, 6, "Reef", "9")]
+    monkeypatch.setattr(titles, "versions_of_lines", seen)
+    for batch in (first, late):
+        titles.merge_history(spark, feed(*batch), f"{schema}.history")
+    assert rebuilt == [[1, 2, 3, 4, 5], [2, 6, 7, 8]]
+    assert _bag(read_stored(spark, f"{schema}.history")) == _bag(titles.title_history_versions(feed(*first, *late)))
+
+
 def test_snapshot_merge_in_any_order_and_rerun(spark, tables, schema):
     feed = jobs.title_feed(spark, tables)
     table = f"{schema}.snapshot"
